@@ -69,11 +69,18 @@ def source_to_topic_lineage(statuses: DataFrame, source_shots: DataFrame, messag
                         ("source_shots", "topic_events", "landed_events", "refined_events")])
 
 
-def approx_unique_players(shots: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct shooters per game run (bounded
-    memory per group, mergeable partial aggregates)."""
+def approx_unique_players(shots: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct shooters per game run from HyperLogLog sketches.
+
+    The sketches keep exact hash coupons while a group is small, so small
+    games come out exact, and large groups stay within about 1% (standard
+    error 1.04 / sqrt(2^lg_config_k)) in a few kilobytes per group.
+    Sketches merge across tasks, so partial aggregation happens before the
+    shuffle.  A group with no player id estimates 0.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_config_k))
     return shots.groupBy("game_id", "run_id").agg(
-        F.approx_count_distinct("player_id", rsd).cast("double").alias("approx_players"))
+        F.coalesce(est, F.lit(0)).cast("double").alias("approx_players"))
 
 
 def approx_distance_quantiles(shots: DataFrame, accuracy: int = 10000) -> DataFrame:
