@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.silver import latest_copies
 from ..schemas import SILVER_COLUMNS, SILVER_SCHEMA, RUN_KEYS
@@ -25,10 +25,8 @@ def clock(spark: SparkSession, now: _dt.datetime | str | None) -> _dt.datetime:
 
 def read_silver_table(spark: SparkSession, path: str, extra_schema=None) -> DataFrame:
     """A partitioned silver table, columns in table order, ids typed as long."""
-    schema = SILVER_SCHEMA
-    if extra_schema is not None:
-        for f in extra_schema.fields:
-            schema = schema.add(f)
+    extra = list(extra_schema.fields) if extra_schema is not None else []
+    schema = T.StructType(list(SILVER_SCHEMA.fields) + extra)
     df = spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
     return df.select(*SILVER_COLUMNS, *[f.name for f in (extra_schema.fields if extra_schema else [])])
 
