@@ -175,7 +175,7 @@ def encode_message_table(messages: DataFrame) -> DataFrame:
     end_value = F.to_json(F.struct(F.col("msg_type").alias("type"), "run_id", "game_id", "shots_sent",
                                    "emitted_at"), {"ignoreNullFields": "false"})
     value = F.when(F.col("msg_type") == F.lit("SHOT"), shot_value).otherwise(end_value)
-    return messages.select("key", value.alias("value"))
+    return messages.select("key", value.alias("value"), "run_id", "seq")
 
 
 def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parquet",
@@ -195,7 +195,8 @@ def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parque
     messages = message_table(_pending_shots(t), runs, now)
     finished = F.lit(now).cast("timestamp")
     try:
-        topic.publish(encode_message_table(messages), ws.topic_path, fmt, options)
+        topic.publish(encode_message_table(messages), ws.topic_path, fmt, options, now=now,
+                      order=["run_id", "seq"])
     except Exception as err:
         ws.append_ledger(runs.select("run_id", "game_id", F.lit("ERROR").alias("status"),
                                      finished.alias("finished_at"),

@@ -12,14 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Shuffle rows so each task writes few partition folders.
+#: Rows per file for tables holding one row per shot (about 100-200 MB of
+#: Parquet); partitions with more rows are split over several tasks.
+ROWS_PER_FILE = 2_000_000
 
-    The rebalance hint lets AQE split a hot partition (one run holding a
-    third of all rows) over several tasks and merge tiny ones, so file sizes
-    stay even without a hand-tuned partition count.
+
+def rebalanced(df: DataFrame, partition_cols: list[str], rows_per_file: int | None = None) -> DataFrame:
+    """Lay rows out so each output folder is written by as few tasks as its
+    size needs.
+
+    Rows are hash-partitioned on the partition columns into
+    ``spark.sql.shuffle.partitions`` tasks, so a folder gets one file.  With
+    ``rows_per_file`` the row count of every folder is measured first (one
+    small aggregate) and a folder with more rows is salted over
+    ``ceil(rows / rows_per_file)`` tasks, so one run holding a third of all
+    rows never lands on a single task.
     """
-    return df.hint("rebalance", *partition_cols)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in partition_cols]
+    if rows_per_file is None:
+        return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    counts = (df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows"))
+                .select(*[F.col(c).alias(f"_k_{c}") for c in partition_cols], "_rows"))
+    cond = None
+    for c in partition_cols:
+        e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        cond = e if cond is None else cond & e
+    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), files)
+    tagged = df.join(counts, cond).select(*[F.col(c) for c in df.columns], salt.alias("_salt"))
+    return (tagged.repartition(n, *keys, F.col("_salt")).sortWithinPartitions(*keys)
+                  .drop("_salt"))
 
 
 def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,7 +63,8 @@ def leaf_path(root: str, partition_cols: list[str], values: tuple) -> str:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                       scope: DataFrame | None = None, scope_cols: list[str] | None = None) -> None:
+                       scope: DataFrame | None = None, scope_cols: list[str] | None = None,
+                       rows_per_file: int | None = None) -> None:
     """Make ``path`` hold exactly ``df``'s rows for every run in ``scope``.
 
     ``scope`` lists the (``scope_cols``) keys being replaced, by default the
@@ -59,7 +84,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
         fresh = df.select(*partition_cols).distinct()
         # Only leaf keys cross to the driver, and only those about to be cleared.
         stale = [tuple(r) for r in existing.join(fresh, partition_cols, "left_anti").collect()]
-    (rebalanced(df, partition_cols).write.mode("overwrite")
+    (rebalanced(df, partition_cols, rows_per_file).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
     if stale:
@@ -68,22 +93,24 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
             empty.write.mode("overwrite").parquet(leaf_path(path, partition_cols, values))
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def append_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                      rows_per_file: int | None = None) -> None:
     """Append rows; files of existing partitions are never rewritten.
 
     Columns added by a later write are read back with ``mergeSchema`` so
     older files return NULL for them (see :func:`read_partitioned`).
     """
-    rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    rebalanced(df, partition_cols, rows_per_file).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
+                      rows_per_file: int | None = ROWS_PER_FILE) -> None:
     """Create a new partitioned table (fails if it exists)."""
-    rebalanced(df, partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
+    rebalanced(df, partition_cols, rows_per_file).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
 def fragmented_partitions(spark: SparkSession, path: str, partition_cols: list[str],
