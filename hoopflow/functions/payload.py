@@ -25,6 +25,17 @@ def parse_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
         T.StructField(n, T.VariantType() if _is_text(t) else t) for n, t in fields])
 
 
+def parse_json(text: Column, schema: T.StructType) -> Column:
+    """``from_json`` that parses each line once however many members are read.
+
+    Without options, Catalyst rewrites every ``parsed.field`` access into its
+    own single-field ``from_json``, so reading fifteen members parses the
+    line fifteen times.  Any reader option (here the default mode, spelled
+    out) keeps one parse that common-subexpression elimination shares.
+    """
+    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+
+
 def text_member(v: Column) -> Column:
     """A variant member as text when it is a JSON string, else NULL."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"),
@@ -36,15 +47,44 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def decode_payload(text: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIELDS,
-                   prefix: str = "") -> dict[str, Column]:
-    """Columns for ``fields`` decoded from JSON ``text`` with strict typing.
+def payload_struct(text: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIELDS,
+                   with_type: bool = False) -> Column:
+    """The parsed payload as one struct column (see :func:`payload_columns`).
+
+    Project it on its own (``select(..., payload_struct(...).alias(...))``)
+    and read members in a following ``select``: Spark keeps a non-cheap
+    expression that is referenced many times in its own projection, so each
+    line is parsed exactly once.
+    """
+    schema_fields = list(fields)
+    if with_type and not any(n == "type" for n, _ in fields):
+        schema_fields.append(("type", T.StringType()))
+    return parse_json(text, parse_schema(schema_fields))
+
 
-    Returns field name -> Column aliased ``prefix + field``, in field order.
-    Lines that are not a JSON object yield NULL in every column.
+def with_payload(df, text: Column, fields: list[tuple[str, T.DataType]], keep: list,
+                 with_type: bool = False, name: str = "_payload"):
+    """``df``'s ``keep`` columns plus the parsed payload struct as ``name``.
+
+    The struct is produced by a one-element ``explode``: filters on decoded
+    members cannot be pushed below a generator, so they run after the one
+    parse instead of repeating it inside the filter.
+    """
+    parsed = payload_struct(text, fields, with_type)
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
+def payload_columns(parsed: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIELDS,
+                    prefix: str = "", with_type: bool = False) -> dict[str, Column]:
+    """Typed member columns of a parsed payload struct, by field name.
+
+    Numbers come straight from the typed parse; text members only when the
+    JSON value is a string.  With ``with_type`` the result also holds
+    ``msg_type``, the routing type of the event (see :func:`message_type`).
     """
-    parsed = F.from_json(text, parse_schema(fields))
     out = {}
+    if with_type:
+        out["msg_type"] = message_type(parsed.getField("type")).alias(prefix + "msg_type")
     for name, dtype in fields:
         member = parsed.getField(name)
         col = text_member(member) if _is_text(dtype) else member
@@ -52,6 +92,15 @@ def decode_payload(text: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIE
     return out
 
 
+def decode_payload(text: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIELDS,
+                   prefix: str = "", with_type: bool = False) -> dict[str, Column]:
+    """Columns for ``fields`` decoded from JSON ``text`` with strict typing,
+    for use in a single projection.  Lines that are not a JSON object yield
+    NULL in every column.  Hot paths use :func:`payload_struct` and
+    :func:`payload_columns` in two projections instead."""
+    return payload_columns(payload_struct(text, fields, with_type), fields, prefix, with_type)
+
+
 def message_type(v: Column) -> Column:
     """Routing type of an event: missing or null means SHOT.
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.payload import decode_payload, is_json_object, message_type, utf8_text
+from ..functions.payload import decode_payload, is_json_object, utf8_text
 from ..functions.shots import shot_zone
 from ..schemas import L
-from pyspark.sql import types as T
 from .silver import newest_run_per_game
 
 
@@ -47,11 +46,11 @@ def source_to_topic_lineage(statuses: DataFrame, source_shots: DataFrame, messag
     src = source_shots.groupBy("game_id").agg(F.count(F.lit(1)).alias("source_shots"))
 
     def shot_events(text, run_col):
-        d = decode_payload(text, [("event_id", L)] + ([("run_id", L)] if run_col is None else []))
-        tv = F.from_json(text, T.StructType([T.StructField("type", T.VariantType())])).getField("type")
+        d = decode_payload(text, [("event_id", L)] + ([("run_id", L)] if run_col is None else []),
+                           with_type=True)
         run = d["run_id"] if run_col is None else run_col
         return [run.alias("run_id"), d["event_id"].alias("event_id"),
-                (message_type(tv) == F.lit("SHOT")).alias("_shot"),
+                (d["msg_type"] == F.lit("SHOT")).alias("_shot"),
                 (text.isNotNull() & is_json_object(text)).alias("_ok")]
 
     def distinct_events(df, name):

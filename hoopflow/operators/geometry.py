@@ -27,19 +27,25 @@ def fit_arcs(chart: DataFrame, peak: float = G.DEFAULT_PEAK) -> DataFrame:
 
 def shot_trajectories(chart: DataFrame, peak: float = G.DEFAULT_PEAK,
                       steps: int = G.DEFAULT_STEPS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``steps + 2`` points per shot, from the floor to the hoop."""
+    """``steps + 2`` points per shot, from the floor to the hoop.
+
+    Per-shot values (label, line id) are computed before the expansion so
+    they are formatted once per shot, not once per point.
+    """
     G.check_peak(peak)
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    base = chart.select(*SHOT_ID, "x", "y", "shot_type", "shot_distance", "shot_outcome", *carry)
+    base = chart.select(
+        *SHOT_ID, "x", "y",
+        F.concat(F.lit("shot_"), F.col("event_id").cast("string")).alias("line_id"),
+        G.describe(F.col("shot_type"), F.col("shot_distance")).alias("description"),
+        F.col("shot_outcome").alias("shot_result"), *carry)
     exploded = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps + 1))).alias("shot_coord_index"))
     pt = G.arc_point(F.col("x"), F.col("y"), F.col("shot_coord_index"), peak, steps)
     return exploded.select(
         *SHOT_ID, F.col("shot_coord_index").cast("int").alias("shot_coord_index"),
         pt["x"].alias("x"), pt["y"].alias("y"), pt["z"].alias("z"),
-        F.concat(F.lit("shot_"), F.col("event_id").cast("string")).alias("line_id"),
-        G.describe(F.col("shot_type"), F.col("shot_distance")).alias("description"),
-        F.col("shot_outcome").alias("shot_result"), *carry)
+        "line_id", "description", "shot_result", *carry)
 
 
 def shot_statistics(chart: DataFrame, peak: float = G.DEFAULT_PEAK) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.payload import decode_payload
+from ..functions.payload import payload_columns, with_payload
 from ..functions.shots import enrichment_columns
 from ..schemas import SHOT_FIELDS, SHOT_FIELD_NAMES, SILVER_COLUMNS, SHOT_KEY
 
@@ -27,10 +27,12 @@ def parse_bronze(lines: DataFrame, extra_fields=()) -> DataFrame:
     ``extra_fields`` are further (name, type) members to decode, such as a
     field a later producer added.
     """
-    decoded = decode_payload(F.col("value"), _PAYLOAD_ONLY + list(extra_fields))
+    fields = _PAYLOAD_ONLY + list(extra_fields)
+    staged = with_payload(lines, F.col("value"), fields, ["game_id", "run_id", "date", "value"])
+    decoded = payload_columns(F.col("_payload"), fields)
     cols = [F.col(n) if n in ("game_id", "run_id") else decoded[n] for n in SHOT_FIELD_NAMES]
     extras = [decoded[n] for n, _ in extra_fields]
-    return lines.select(*cols, *extras, F.col("date"), F.col("value"))
+    return staged.select(*cols, *extras, F.col("date"), F.col("value"))
 
 
 def keep_shots(df: DataFrame) -> DataFrame:
