@@ -83,18 +83,22 @@ def to_silver(lines: DataFrame, now: _dt.datetime | Column, extra_fields=()) ->
     return enrich(dedupe_shots(drop_incomplete(keep_shots(parsed))), now)
 
 
-def latest_copies(silver: DataFrame) -> DataFrame:
+def latest_copies(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per stored shot: the copy with the latest processing_timestamp.
 
     Reruns whose delete failed leave a run's shots twice; readers count each
-    (game_id, run_id, event_id) once.  Remaining columns break ties so the
-    pick is deterministic.
+    (game_id, run_id, event_id) once.  With ``columns`` only those columns
+    (besides the key and the timestamp) are kept, and ties between copies
+    written at the same instant are broken on them alone: the answer is
+    deterministic for every query that reads only those columns, and the
+    scan reads nothing else.
     """
-    order = [F.col("processing_timestamp").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in silver.columns
-        if c not in SHOT_KEY and c != "processing_timestamp"]
+    keep = [c for c in (columns if columns is not None else silver.columns)
+            if c not in SHOT_KEY and c != "processing_timestamp"]
+    narrow = silver.select(*SHOT_KEY, "processing_timestamp", *keep)
+    order = [F.col("processing_timestamp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in keep]
     w = Window.partitionBy(*SHOT_KEY).orderBy(*order)
-    return (silver.withColumn("_copy", F.row_number().over(w))
+    return (narrow.withColumn("_copy", F.row_number().over(w))
                   .where(F.col("_copy") == 1).drop("_copy"))
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import analytics, extract
 from ..sources.tables import Tables
-from .common import shots
+from .common import BOX_SCORE_COLUMNS, shots
 from .messages import DECODED_MESSAGES_SQL
 from .sql_common import DISTINCT_SHOTS_SQL, PARSED_LINES_SQL
 
 
 def replay_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.replay_changes(shots(spark, tables_dir))
+    return analytics.replay_changes(shots(spark, tables_dir, ["shot_made"]))
 
 
 def source_to_topic_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,15 +22,16 @@ def source_to_topic_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_unique_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_unique_players(shots(spark, tables_dir))
+    return analytics.approx_unique_players(shots(spark, tables_dir, ["player_id"]))
 
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_distance_quantiles(shots(spark, tables_dir))
+    return analytics.approx_distance_quantiles(shots(spark, tables_dir, ["shot_zone", "shot_distance"]))
 
 
 def make_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = analytics.make_probability_training_rows(shots(spark, tables_dir))
+    cols = ["x", "y", "shot_type", "shot_made", "is_valid_coordinates"]
+    train = analytics.make_probability_training_rows(shots(spark, tables_dir, cols))
     return analytics.make_probability(train).select("game_id", "run_id", "event_id", "p_make")
 
 

@@ -13,10 +13,18 @@ from ..sources.storage import write_partitioned
 from ..sources.tables import Tables
 
 
-def shots(spark: SparkSession, tables_dir: str) -> DataFrame:
+#: Columns each family of jobs reads from the refined table.
+BOX_SCORE_COLUMNS = ["player_id", "period", "shot_made", "points_scored", "shot_distance",
+                     "shot_type", "shot_zone", "processing_timestamp"]
+CHART_COLUMNS = ["player_id", "period", "x", "y", "shot_distance", "shot_angle_degrees",
+                 "shot_zone", "shot_made", "shot_type", "points_scored", "time"]
+QUALITY_COLUMNS = ["is_valid_coordinates", "is_valid_shot_type", "shot_type", "shot_made"]
+
+
+def shots(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Refined shots with each (game_id, run_id, event_id) once: the copy
-    with the latest processing_timestamp."""
-    return latest_copies(Tables(spark, tables_dir).silver_shots)
+    with the latest processing_timestamp.  ``columns`` narrows what is read."""
+    return latest_copies(Tables(spark, tables_dir).silver_shots, columns)
 
 
 def clock(spark: SparkSession, now: _dt.datetime | str | None) -> _dt.datetime:

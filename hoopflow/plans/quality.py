@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import quality
 from ..sources.tables import Tables
-from .common import shots
+from .common import QUALITY_COLUMNS, shots
 from .sql_common import DISTINCT_SHOTS_SQL, PARSED_LINES_SQL, REFINED_SQL
 
 
@@ -15,11 +15,11 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validity_report(shots(spark, tables_dir))
+    return quality.validity_report(shots(spark, tables_dir, QUALITY_COLUMNS))
 
 
 def shot_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.shot_type_distribution(shots(spark, tables_dir))
+    return quality.shot_type_distribution(shots(spark, tables_dir, QUALITY_COLUMNS))
 
 
 def runs_present(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import gold, serving
 from ..sources.tables import Tables
-from .common import shots
+from .common import BOX_SCORE_COLUMNS, CHART_COLUMNS, shots
 from .sql_common import DISTINCT_SHOTS_SQL
 
 
@@ -28,11 +28,11 @@ def list_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.run_kpis(gold.game_stats(shots(spark, tables_dir)))
+    return serving.run_kpis(gold.game_stats(shots(spark, tables_dir, BOX_SCORE_COLUMNS)))
 
 
 def top_games(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return serving.top_games(gold.game_stats(shots(spark, tables_dir)), k)
+    return serving.top_games(gold.game_stats(shots(spark, tables_dir, BOX_SCORE_COLUMNS)), k)
 
 
 def list_game_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,15 +40,15 @@ def list_game_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_scorers(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    return serving.top_scorers(gold.player_stats(shots(spark, tables_dir)), k)
+    return serving.top_scorers(gold.player_stats(shots(spark, tables_dir, BOX_SCORE_COLUMNS)), k)
 
 
 def career_leaderboard(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    return serving.career_leaderboard(gold.player_performance_summary(shots(spark, tables_dir)), k)
+    return serving.career_leaderboard(gold.player_performance_summary(shots(spark, tables_dir, BOX_SCORE_COLUMNS)), k)
 
 
 def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.shot_chart_data(shots(spark, tables_dir))
+    return gold.shot_chart_data(shots(spark, tables_dir, CHART_COLUMNS))
 
 
 def list_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def shot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_top_scorers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return serving.period_top_scorers(shots(spark, tables_dir), k)
+    return serving.period_top_scorers(shots(spark, tables_dir, BOX_SCORE_COLUMNS), k)
 
 
 # Reference SQL (DuckDB) for the dashboard jobs, used as test oracles.
