@@ -140,3 +140,52 @@ def make_probability_training_rows(shots: DataFrame) -> DataFrame:
     coordinates not flagged invalid."""
     return (newest_run_per_game(shots)
             .where(F.col("shot_made").isin(0, 1) & ~F.coalesce(~F.col("is_valid_coordinates"), F.lit(False))))
+
+
+def season_player_totals(shots: DataFrame, games: DataFrame) -> DataFrame:
+    """Per season and player: games, shots, makes, points and rates, each game
+    counted once through its newest run.
+
+    Shots are first reduced to one row per (game, player), so the join with
+    the games table moves per-game totals, not shots.  Games missing from the
+    games table fall in a NULL season.
+    """
+    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
+    per_game = newest.groupBy("game_id", "player_id").agg(
+        F.count(F.lit(1)).alias("shots"), F.sum("shot_made").alias("made"),
+        F.sum("points_scored").alias("points"))
+    seasons = games.select(F.col("id").alias("game_id"), "season")
+    agg = (per_game.join(seasons, "game_id", "left")
+                   .groupBy("season", "player_id").agg(
+                       F.count_distinct("game_id").alias("games"),
+                       F.sum("shots").cast("long").alias("shots"),
+                       F.sum("made").cast("long").alias("made"),
+                       F.sum("points").cast("long").alias("points")))
+    return agg.select("season", "player_id", "games", "shots", "made", "points",
+                      (F.col("made") / F.col("shots")).alias("fg_fraction"),
+                      (F.col("points") / F.col("games")).alias("points_per_game"))
+
+
+def hot_hand_splits(shots: DataFrame) -> DataFrame:
+    """Make rate of each player's shots right after a make and right after a
+    miss (the player's previous shot in the same game run, by event id),
+    each game counted through its newest run.
+
+    The window spans one player's shots in one run, so no task holds more
+    than a single player's game.
+    """
+    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
+    w = Window.partitionBy("game_id", "run_id", "player_id").orderBy("event_id")
+    prev = F.lag("shot_made").over(w)
+    seq = newest.select("player_id", (F.col("shot_made") == 1).alias("made"), (prev == 1).alias("after_make"))
+    made_i = F.col("made").cast("int")
+    agg = seq.where(F.col("after_make").isNotNull()).groupBy("player_id").agg(
+        F.count_if(F.col("after_make")).alias("shots_after_make"),
+        F.sum(F.when(F.col("after_make"), made_i).otherwise(0)).cast("long").alias("made_after_make"),
+        F.count_if(~F.col("after_make")).alias("shots_after_miss"),
+        F.sum(F.when(~F.col("after_make"), made_i).otherwise(0)).cast("long").alias("made_after_miss"))
+    return agg.select(
+        "player_id", "shots_after_make", "made_after_make",
+        F.try_divide(F.col("made_after_make").cast("double"), F.col("shots_after_make")).alias("fg_after_make"),
+        "shots_after_miss", "made_after_miss",
+        F.try_divide(F.col("made_after_miss").cast("double"), F.col("shots_after_miss")).alias("fg_after_miss"))

@@ -35,6 +35,19 @@ def make_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.make_probability(train).select("game_id", "run_id", "event_id", "p_make")
 
 
+def season_player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and player: games, shots, makes and points over every
+    game's newest run."""
+    t = Tables(spark, tables_dir)
+    cols = ["player_id", "shot_made", "points_scored"]
+    return analytics.season_player_totals(shots(spark, tables_dir, cols), t.games)
+
+
+def hot_hand_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's make rate right after a make and right after a miss."""
+    return analytics.hot_hand_splits(shots(spark, tables_dir, ["player_id", "shot_made"]))
+
+
 # Reference SQL (DuckDB) for the analytics jobs with exact answers.
 
 REPLAY_CHANGES_SQL = "WITH " + DISTINCT_SHOTS_SQL + """,
@@ -79,3 +92,33 @@ SELECT ok.run_id, ok.game_id,
   CAST((SELECT count(DISTINCT event_id) FROM landed l WHERE l.run_id = ok.run_id) AS BIGINT) AS landed_events,
   CAST((SELECT count(DISTINCT event_id) FROM silver_shots v WHERE v.run_id = ok.run_id) AS BIGINT) AS refined_events
 FROM ok"""
+
+_NEWEST_SHOTS = DISTINCT_SHOTS_SQL + """,
+newest_shots AS (
+  SELECT s.* FROM shots s
+  JOIN (SELECT game_id, max(run_id) AS run_id FROM shots GROUP BY game_id) n
+    ON s.game_id = n.game_id AND s.run_id = n.run_id
+  WHERE s.player_id IS NOT NULL)"""
+
+SEASON_PLAYER_TOTALS_SQL = "WITH " + _NEWEST_SHOTS + """
+SELECT g.season, s.player_id, CAST(count(DISTINCT s.game_id) AS BIGINT) AS games,
+  CAST(count(*) AS BIGINT) AS shots, CAST(sum(s.shot_made) AS BIGINT) AS made,
+  CAST(sum(s.points_scored) AS BIGINT) AS points,
+  sum(s.shot_made) / count(*)::DOUBLE AS fg_fraction,
+  sum(s.points_scored) / count(DISTINCT s.game_id)::DOUBLE AS points_per_game
+FROM newest_shots s LEFT JOIN games g ON g.id = s.game_id
+GROUP BY g.season, s.player_id"""
+
+HOT_HAND_SPLITS_SQL = "WITH " + _NEWEST_SHOTS + """,
+seq AS (
+  SELECT player_id, shot_made = 1 AS made,
+         lag(shot_made) OVER (PARTITION BY game_id, run_id, player_id ORDER BY event_id) = 1 AS after_make
+  FROM newest_shots)
+SELECT player_id,
+  CAST(count(*) FILTER (WHERE after_make) AS BIGINT) AS shots_after_make,
+  CAST(count(*) FILTER (WHERE after_make AND made) AS BIGINT) AS made_after_make,
+  (count(*) FILTER (WHERE after_make AND made)) / nullif(count(*) FILTER (WHERE after_make), 0)::DOUBLE AS fg_after_make,
+  CAST(count(*) FILTER (WHERE NOT after_make) AS BIGINT) AS shots_after_miss,
+  CAST(count(*) FILTER (WHERE NOT after_make AND made) AS BIGINT) AS made_after_miss,
+  (count(*) FILTER (WHERE NOT after_make AND made)) / nullif(count(*) FILTER (WHERE NOT after_make), 0)::DOUBLE AS fg_after_miss
+FROM seq WHERE after_make IS NOT NULL GROUP BY player_id"""
