@@ -22,6 +22,11 @@ EVENT_FIELDS = ["type", "event_id", "run_id", "game_id", "player_id", "result",
                 "score_diff_after", "emitted_at"]
 
 
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column aggregate (one number to the driver)."""
+    return df.first()[0]
+
+
 def read_cursor(state: DataFrame) -> DataFrame:
     """One row: the last game sent (row id 1), or 0 when there is none."""
     return (state.where(F.col("id") == 1)
@@ -32,12 +37,11 @@ def read_cursor(state: DataFrame) -> DataFrame:
 def pending_games(games: DataFrame, cursor: DataFrame) -> DataFrame:
     """Every game id above the cursor with its 1-based rank in id order.
 
-    The cursor is one row, so the cross join is a broadcast of one row.
+    The cursor is read as one number, so ``id > cursor`` is a literal
+    predicate that reaches the games scan (or the source database).
     """
-    above = (games.select(F.col("id").alias("game_id"))
-                  .crossJoin(F.broadcast(cursor))
-                  .where(F.col("game_id") > F.col("last_processed_game_id"))
-                  .select("game_id"))
+    last = scalar(cursor)
+    above = games.where(F.col("id") > F.lit(last)).select(F.col("id").alias("game_id"))
     return consecutive_number(above, [], [F.col("game_id").asc()], "rank").select("game_id", "rank")
 
 
@@ -49,8 +53,8 @@ def max_run_id(ledger: DataFrame) -> DataFrame:
 def assign_runs(pending: DataFrame, ledger: DataFrame) -> DataFrame:
     """(game_id, run_id): run ids continue the ledger, one per pending game in
     id order.  Safe for a single writer of the ledger."""
-    return (pending.crossJoin(F.broadcast(max_run_id(ledger)))
-                   .select("game_id", (F.col("max_run_id") + F.col("rank")).alias("run_id"), "rank"))
+    top = scalar(max_run_id(ledger))
+    return pending.select("game_id", (F.lit(top) + F.col("rank")).alias("run_id"), "rank")
 
 
 def extract_shots(shots: DataFrame, pending: DataFrame) -> DataFrame:
@@ -96,17 +100,15 @@ def run_end_markers(shots: DataFrame, runs: DataFrame, now: _dt.datetime) -> Dat
 def open_runs(pending: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows to append: STARTED per pending game, or one SKIPPED row
     (NULL game) when nothing is pending."""
-    top = max_run_id(ledger)
     started = (assign_runs(pending, ledger)
                .select("run_id", "game_id", F.lit("STARTED").alias("status")))
-    n_pending = pending.agg(F.count(F.lit(1)).alias("n"))
-    skipped = (top.crossJoin(n_pending).where(F.col("n") == 0)
-                  .select((F.col("max_run_id") + 1).alias("run_id"),
-                          F.lit(None).cast("long").alias("game_id"), F.lit("SKIPPED").alias("status")))
-    return (started.unionByName(skipped)
-                   .select("run_id", "game_id", "status",
-                           F.lit(None).cast("timestamp").alias("finished_at"),
-                           F.lit(None).cast("string").alias("error_message")))
+    if pending.isEmpty():
+        top = scalar(max_run_id(ledger))
+        started = pending.sparkSession.createDataFrame(
+            [(top + 1, None, "SKIPPED")], "run_id bigint, game_id bigint, status string")
+    return started.select("run_id", "game_id", "status",
+                          F.lit(None).cast("timestamp").alias("finished_at"),
+                          F.lit(None).cast("string").alias("error_message"))
 
 
 def _status_rank(status: Column) -> Column:
@@ -142,17 +144,17 @@ def run_status(ledger: DataFrame) -> DataFrame:
 def advance_cursor(cursor: DataFrame, pending: DataFrame, statuses: DataFrame) -> DataFrame:
     """Move the cursor past the leading run of pending games that were sent
     successfully; stop at the first game without a successful run."""
+    last = scalar(cursor)
     sent = (statuses.where(F.col("status") == F.lit("SUCCESS")).where(F.col("game_id").isNotNull())
                     .select("game_id").distinct().withColumn("sent", F.lit(True)))
     flagged = pending.join(sent, "game_id", "left").select(
         "game_id", F.coalesce("sent", F.lit(False)).alias("sent"))
-    first_unsent = flagged.agg(F.min(F.when(~F.col("sent"), F.col("game_id"))).alias("first_unsent"))
-    moved = (flagged.crossJoin(F.broadcast(first_unsent))
-                    .where(F.col("first_unsent").isNull() | (F.col("game_id") < F.col("first_unsent")))
-                    .agg(F.max("game_id").alias("moved")))
-    return (cursor.crossJoin(moved)
-                  .select(F.col("last_processed_game_id").alias("previous_game_id"),
-                          F.coalesce("moved", "last_processed_game_id").alias("last_processed_game_id")))
+    first_unsent = scalar(flagged.agg(F.min(F.when(~F.col("sent"), F.col("game_id")))))
+    leading = flagged if first_unsent is None else flagged.where(F.col("game_id") < F.lit(first_unsent))
+    moved = scalar(leading.agg(F.max("game_id")))
+    spark = pending.sparkSession
+    return spark.createDataFrame([(last, moved if moved is not None else last)],
+                                 "previous_game_id bigint, last_processed_game_id bigint")
 
 
 def updated_state(state: DataFrame, new_cursor: DataFrame) -> DataFrame:

@@ -232,22 +232,18 @@ def drain_pending_games(spark: SparkSession, tables_dir: str, now=None, fmt: str
     now = clock(spark, now)
     t = Tables(spark, tables_dir)
     ws = Workspace(spark, tables_dir, "drain", ledger_path, state_path, topic_path)
-    ledger_before = ws.ledger
-    top = extract.max_run_id(ledger_before).checkpoint(eager=True)
+    top = extract.scalar(extract.max_run_id(ws.ledger))
     pending = extract.pending_games(t.games, extract.read_cursor(ws.state)).checkpoint(eager=True)
     publish_runs(ws, t, now, fmt)
     n = pending.count()
-    skipped = top.select((F.col("max_run_id") + n + 1).alias("run_id"),
-                         F.lit(None).cast("long").alias("game_id"), F.lit("SKIPPED").alias("status"),
-                         F.lit(None).cast("timestamp").alias("finished_at"),
-                         F.lit(None).cast("string").alias("error_message"))
+    skipped = spark.createDataFrame([(top + n + 1, None, "SKIPPED", None, None)],
+                                    "run_id bigint, game_id bigint, status string, "
+                                    "finished_at timestamp, error_message string")
     ws.append_ledger(skipped)
-    sent = pending.crossJoin(top).select(
-        F.col("rank").alias("iteration"), (F.col("max_run_id") + F.col("rank")).alias("run_id"),
-        "game_id", F.lit("SUCCESS").alias("status"))
-    last = top.select(F.lit(n + 1).cast("long").alias("iteration"),
-                      (F.col("max_run_id") + n + 1).alias("run_id"),
-                      F.lit(None).cast("long").alias("game_id"), F.lit("SKIPPED").alias("status"))
+    sent = pending.select(F.col("rank").alias("iteration"), (F.lit(top) + F.col("rank")).alias("run_id"),
+                          "game_id", F.lit("SUCCESS").alias("status"))
+    last = spark.createDataFrame([(n + 1, top + n + 1, None, "SKIPPED")],
+                                 "iteration bigint, run_id bigint, game_id bigint, status string")
     return sent.unionByName(last)
 
 
