@@ -51,3 +51,10 @@ def working_silver_table(spark: SparkSession, tables_dir: str, job: str) -> str:
     return path
 
 
+
+
+def read_run(spark: SparkSession, path: str, game_id: int, run_id: int) -> DataFrame:
+    """One run of a partitioned refined table; the literal filters prune the
+    scan to that run's folder."""
+    return read_silver_table(spark, path).where(
+        (F.col("game_id") == F.lit(game_id)) & (F.col("run_id") == F.lit(run_id)))
