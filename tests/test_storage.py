@@ -73,3 +73,21 @@ def test_compaction_keeps_rows_and_merges_files(spark, sf001, scratch_dir):
     assert len(glob.glob(f"{path}/*/*/*.parquet")) == runs < files_before
     assert compact_partitions(spark, path, RUN_KEYS, f"{scratch_dir}/staging2") == 0
     assert os.path.isdir(path)
+
+
+def test_hot_run_is_written_by_several_tasks(spark, scratch_dir):
+    from hoopflow.sources.storage import rebalanced
+    # One made-up run holds 90% of the rows.
+    df = spark.range(0, 10000).select(
+        F.lit(1).cast("long").alias("game_id"),
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7 + 2).otherwise(F.lit(1)).cast("long").alias("run_id"),
+        F.col("id").alias("event_id"))
+    out = rebalanced(df, RUN_KEYS, rows_per_file=1000)
+    per_task = (out.select(F.spark_partition_id().alias("task"), "run_id")
+                   .where(F.col("run_id") == 1).groupBy("task").count().collect())
+    assert len(per_task) >= 5
+    assert max(r["count"] for r in per_task) < 9000
+    path = f"{scratch_dir}/hot"
+    write_partitioned(df, path, RUN_KEYS, rows_per_file=1000)
+    assert len(glob.glob(f"{path}/game_id=1/run_id=1/*.parquet")) >= 5
+    assert spark.read.parquet(path).count() == 10000
