@@ -41,8 +41,9 @@ def shot_angle_degrees(x="x", y="y") -> Column:
 
 
 def shot_made(result="result") -> Column:
-    """The result as an int, unchecked: a result of 2 stays 2."""
-    return _c(result).cast("int")
+    """The result as an int, unchecked: a result of 2 stays 2 (a value
+    beyond the int range reads NULL instead of failing the job)."""
+    return _c(result).try_cast("int")
 
 
 def shot_value(shot_type="shot_type") -> Column:

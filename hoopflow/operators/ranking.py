@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import checkpointed
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -52,7 +54,7 @@ def consecutive_number(df: DataFrame, group: list[str], order: list[Column],
     keys = [F.col(g) for g in group]
     tagged = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = checkpointed(tagged)
     pid = F.shiftright(F.col("_mid"), 33)
     stats = (tagged.groupBy(pid.alias("_pid"), *keys)
                    .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))

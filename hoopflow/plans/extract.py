@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import extract
 from ..operators.ranking import consecutive_number
-from ..session import new_workspace
+from ..session import checkpointed, new_workspace
 from ..sources import topic
 from ..sources.tables import Tables
 from .common import clock
@@ -106,7 +106,7 @@ class Workspace:
     def write_state(self, state: DataFrame) -> None:
         # The new state is computed from the old one, so it is checkpointed
         # before the old files are replaced.
-        state.checkpoint(eager=True).write.mode("overwrite").parquet(self.state_path)
+        checkpointed(state).write.mode("overwrite").parquet(self.state_path)
 
 
 def open_runs(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
@@ -116,7 +116,7 @@ def open_runs(spark: SparkSession, tables_dir: str, ledger_path: str | None = No
     ledger = spark.read.parquet(ledger_path) if ledger_path else t.run_ledger
     rows = extract.open_runs(_pending(t), ledger)
     if ledger_path:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         rows.write.mode("append").parquet(ledger_path)
     return rows
 
@@ -130,8 +130,8 @@ def advance_cursor(spark: SparkSession, tables_dir: str, state_path: str | None
     moved = extract.advance_cursor(cursor, extract.pending_games(t.games, cursor),
                                    extract.run_status(t.run_ledger))
     if state_path:
-        moved = moved.checkpoint(eager=True)
-        extract.updated_state(state, moved).checkpoint(eager=True) \
+        moved = checkpointed(moved)
+        checkpointed(extract.updated_state(state, moved)) \
             .write.mode("overwrite").parquet(state_path)
     return moved
 
@@ -186,7 +186,7 @@ def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parque
     cursor = extract.read_cursor(ws.state)
     pending = extract.pending_games(t.games, cursor)
     runs = extract.assign_runs(pending, ws.ledger)
-    runs = runs.checkpoint(eager=True)  # fixed before the ledger grows
+    runs = checkpointed(runs)  # fixed before the ledger grows
     if runs.isEmpty():
         return message_table(_pending_shots(t).limit(0), runs, now)
     ws.append_ledger(runs.select("run_id", "game_id", F.lit("STARTED").alias("status"),
@@ -233,7 +233,7 @@ def drain_pending_games(spark: SparkSession, tables_dir: str, now=None, fmt: str
     t = Tables(spark, tables_dir)
     ws = Workspace(spark, tables_dir, "drain", ledger_path, state_path, topic_path)
     top = extract.scalar(extract.max_run_id(ws.ledger))
-    pending = extract.pending_games(t.games, extract.read_cursor(ws.state)).checkpoint(eager=True)
+    pending = checkpointed(extract.pending_games(t.games, extract.read_cursor(ws.state)))
     publish_runs(ws, t, now, fmt)
     n = pending.count()
     skipped = spark.createDataFrame([(top + n + 1, None, "SKIPPED", None, None)],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,12 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job working tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is deliberately no machine-local fallback: on a cluster every
-    executor must see the same folder.
+    Only a local-mode session without one gets a fresh local folder; on a
+    cluster the setting is required, since every executor must see it.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # Local mode runs in one process on one machine, so a local folder
+        # is shared by every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoopflow-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a location every "
@@ -83,3 +89,11 @@ def resolve_clock(spark: SparkSession, now: _dt.datetime | str | None = None) ->
 def iso_utc(now: _dt.datetime) -> str:
     """ISO-8601 text with an explicit +00:00 offset, as events carry it."""
     return now.astimezone(_dt.timezone.utc).isoformat()
+
+
+def checkpointed(df):
+    """``df`` written to the shared folder and read back (lineage cut), so
+    later steps see fixed rows even if the inputs change or an executor is
+    lost."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
