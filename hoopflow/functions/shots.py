@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from ..schemas import SHOT_FIELD_NAMES
-
 #: The pi approximation the angle has always been computed with.  Kept as the
 #: literal so stored angles stay comparable with earlier runs.
 PI_LITERAL = 3.14159265359
@@ -96,7 +94,3 @@ def enrichment_columns(now_ts: Column) -> dict[str, Column]:
         "is_valid_coordinates": is_valid_coordinates(),
         "is_valid_shot_type": is_valid_shot_type(),
     }
-
-
-def payload_columns() -> list[Column]:
-    return [F.col(n) for n in SHOT_FIELD_NAMES]
