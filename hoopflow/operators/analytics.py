@@ -189,3 +189,23 @@ def hot_hand_splits(shots: DataFrame) -> DataFrame:
         F.try_divide(F.col("made_after_make").cast("double"), F.col("shots_after_make")).alias("fg_after_make"),
         "shots_after_miss", "made_after_miss",
         F.try_divide(F.col("made_after_miss").cast("double"), F.col("shots_after_miss")).alias("fg_after_miss"))
+
+
+#: Width in seconds of the shot-clock bands (a 24-second clock gives six).
+SHOT_CLOCK_BAND = 4.0
+
+
+def shot_clock_pressure(refined: DataFrame, band: float = SHOT_CLOCK_BAND) -> DataFrame:
+    """Attempts, makes and make rate per shot-clock band and shot zone, over
+    refined shots that carry a shot clock (later producers added it).
+
+    ``band_start`` is the lower edge of the band in seconds left on the
+    clock; a clock of exactly 24 falls in the top band.
+    """
+    with_clock = refined.where(F.col("shot_clock").isNotNull() & (F.col("shot_clock") >= 0))
+    start = F.floor(F.least(F.col("shot_clock"), F.lit(24.0 - 1e-9)) / F.lit(band)) * F.lit(band)
+    agg = (with_clock.select(start.cast("double").alias("band_start"), "shot_zone",
+                             (F.col("shot_made") == 1).alias("made"))
+                     .groupBy("band_start", "shot_zone")
+                     .agg(F.count(F.lit(1)).alias("attempts"), F.count_if("made").alias("made")))
+    return agg.withColumn("fg_fraction", F.col("made") / F.col("attempts"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 from ..operators import analytics, extract
 from ..sources.tables import Tables
 from .common import shots
 from .messages import DECODED_MESSAGES_SQL
+from .refine import EVOLVED_SILVER_SQL
 from .sql_common import DISTINCT_SHOTS_SQL, PARSED_LINES_SQL
 
 
@@ -48,6 +50,16 @@ def hot_hand_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hot_hand_splits(shots(spark, tables_dir, ["player_id", "shot_made"]))
 
 
+def shot_clock_pressure(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Make rate by seconds left on the shot clock, from the landed lines of
+    runs whose producer sends the clock (refined with the widened schema)."""
+    from ..operators.silver import to_silver
+    from .common import clock
+    lines = Tables(spark, tables_dir).bronze_lines
+    refined = to_silver(lines, clock(spark, now), extra_fields=[("shot_clock", DoubleType())])
+    return analytics.shot_clock_pressure(refined)
+
+
 # Reference SQL (DuckDB) for the analytics jobs with exact answers.
 
 REPLAY_CHANGES_SQL = "WITH " + DISTINCT_SHOTS_SQL + """,
@@ -122,3 +134,10 @@ SELECT player_id,
   CAST(count(*) FILTER (WHERE NOT after_make AND made) AS BIGINT) AS made_after_miss,
   (count(*) FILTER (WHERE NOT after_make AND made)) / nullif(count(*) FILTER (WHERE NOT after_make), 0)::DOUBLE AS fg_after_miss
 FROM seq WHERE after_make IS NOT NULL GROUP BY player_id"""
+
+SHOT_CLOCK_PRESSURE_SQL = "WITH " + EVOLVED_SILVER_SQL + """
+SELECT floor(least(shot_clock, 24.0e0 - 1e-9) / 4.0e0) * 4.0e0 AS band_start, shot_zone,
+  CAST(count(*) AS BIGINT) AS attempts, CAST(count(*) FILTER (WHERE shot_made = 1) AS BIGINT) AS made,
+  count(*) FILTER (WHERE shot_made = 1) / count(*)::DOUBLE AS fg_fraction
+FROM refined WHERE shot_clock IS NOT NULL AND shot_clock >= 0
+GROUP BY ALL"""
