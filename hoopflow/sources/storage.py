@@ -78,9 +78,14 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     if table_exists(spark, path):
         if scope is None:
             scope = df.select(*scope_cols).distinct()
-        existing = (spark.read.parquet(path).select(*partition_cols)
-                    .join(scope.select(*scope_cols).distinct(), scope_cols, "left_semi")
-                    .distinct())
+        existing = spark.read.parquet(path).select(*partition_cols)
+        if "run_id" in scope_cols:
+            # The run ids being replaced are per-write metadata; as a literal
+            # IN filter they prune the listing to those runs' folders.
+            run_ids = [r[0] for r in scope.select("run_id").distinct().collect()]
+            existing = existing.where(F.col("run_id").isin(run_ids))
+        existing = (existing.join(scope.select(*scope_cols).distinct(), scope_cols, "left_semi")
+                            .distinct())
         fresh = df.select(*partition_cols).distinct()
         # Only leaf keys cross to the driver, and only those about to be cleared.
         stale = [tuple(r) for r in existing.join(fresh, partition_cols, "left_anti").collect()]
