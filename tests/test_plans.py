@@ -34,3 +34,16 @@ def test_batch_plans_run_no_python(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(serving.freshness(spark, sf001))
     assert "ReadSchema: struct<processing_timestamp:timestamp>" in plan
+
+
+def test_each_line_is_parsed_once(spark, sf001):
+    from hoopflow.plans import messages, quality
+    for df in (quality.bronze_corrupt_lines(spark, sf001), quality.cleaning_report(spark, sf001),
+               messages.decode_messages(spark, sf001), messages.reconcile_runs(spark, sf001),
+               refine.refine_latest_run(spark, sf001)):
+        assert _plan(df).count("from_json(") == 1
+
+
+def test_stored_shot_dedup_does_not_sort_whole_table(spark, sf001):
+    plan = _plan(gold.player_stats(spark, sf001))
+    assert "LeftAnti" in plan and "LeftSemi" in plan
