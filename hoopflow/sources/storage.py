@@ -98,6 +98,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
             empty.write.mode("overwrite").parquet(leaf_path(path, partition_cols, values))
 
 
+def only_runs(table: DataFrame, runs: DataFrame, keys: list[str] = ("game_id", "run_id")) -> DataFrame:
+    """Rows of a run-partitioned table belonging to ``runs``.
+
+    The run ids (per-write metadata) become a literal IN filter, so the scan
+    lists and reads only those runs' folders; the semi join then matches the
+    full key.
+    """
+    run_ids = [r[0] for r in runs.select("run_id").distinct().collect()]
+    return table.where(F.col("run_id").isin(run_ids)).join(runs.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str],
                       rows_per_file: int | None = None) -> None:
     """Append rows; files of existing partitions are never rewritten.
