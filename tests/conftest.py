@@ -23,14 +23,12 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="hoopflow-tests-")
-    extra = {}
-    # Tests run without a cluster, so they supply their own shared folder
-    # when the environment names none.
-    from pyspark.sql import SparkSession
     session = build_session("hoopflow-tests", master="local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g", **extra})
-    if not session.conf.get("spark.checkpoint.dir", None):
+                            extra={"spark.driver.memory": "4g"})
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        # Tests run without a cluster, so they supply their own shared folder
+        # when the environment names none.
+        scratch = tempfile.mkdtemp(prefix="hoopflow-tests-")
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
