@@ -4,7 +4,6 @@ is calibrated per zone and ranks held-out shots better than chance."""
 from __future__ import annotations
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from hoopflow.operators import analytics
