@@ -47,3 +47,14 @@ def test_each_line_is_parsed_once(spark, sf001):
 def test_stored_shot_dedup_does_not_sort_whole_table(spark, sf001):
     plan = _plan(gold.player_stats(spark, sf001))
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_gold_scans_read_only_needed_columns(spark, sf001):
+    import re
+    plan = _plan(gold.game_stats(spark, sf001))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas
+    for cols in schemas:
+        names = {c.split(":")[0] for c in cols.split(",")}
+        assert "score_after_shot" not in names and "emitted_at" not in names
+        assert len(names) <= 11
