@@ -51,6 +51,7 @@ def test_stored_shot_dedup_does_not_sort_whole_table(spark, sf001):
 
 def test_gold_scans_read_only_needed_columns(spark, sf001):
     import re
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(gold.game_stats(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas
