@@ -131,17 +131,19 @@ class Block:
         return mix((self._hashes[ends] - self._hashes[starts]) * shift)
 
 
-def windows(hashes: np.ndarray, spans: Spans, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``size`` neighbouring words within a text.
-
-    Returns the index of each run's first word and the run's hash.
-    """
-    last = np.repeat(spans.bounds[1:], spans.counts) - size
-    first = np.flatnonzero(np.arange(len(hashes)) <= last)
+def run_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Hash runs of ``size`` words, given each word's hash and the index of each run's first word."""
     total = np.zeros(len(first), np.uint64)
     for k in range(size):
         total = (total + hashes[first + k]) * np.uint64(_BASE)
-    return first, mix(total)
+    return mix(total)
+
+
+def windows(hashes: np.ndarray, spans: Spans, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every run of ``size`` neighbouring words within a text, and the run's hash."""
+    last = np.repeat(spans.bounds[1:], spans.counts) - size
+    first = np.flatnonzero(np.arange(len(hashes)) <= last)
+    return first, run_hashes(hashes, first, size)
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
