@@ -150,9 +150,11 @@ def fit(values: np.ndarray, labels: np.ndarray, bins: int = 32, cycles: int = 15
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None,
-                  most: int = MOST_TRAINING_ROWS) -> DataFrame:
+                  most: int = MOST_TRAINING_ROWS, examples: DataFrame | None = None) -> DataFrame:
     """Columns ``keep`` (all by default) of ``docs`` with ``quality_score``, from 0 to 1.
 
+    The labelled texts come from ``examples``, by default ``docs`` itself.
+
     Only the texts of the training rows, whose number is bounded, are joined
     with labels; the rest of the corpus is read once and never shuffled.
     """
@@ -162,7 +164,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = N
     def describe(block: Block) -> dict[str, np.ndarray]:
         return {f"f{k}": column for k, column in enumerate(features(block).T)}
 
-    sample = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("labelled")).select("label", docs["text"])
+    examples = docs if examples is None else examples
+    sample = examples.join(F.broadcast(chosen), examples["doc_id"] == F.col("labelled")).select("label", examples["text"])
     rows = map_texts(sample, ["label"], describe, names).toPandas()
     rows = rows.sort_values(list(rows.columns))
     model = fit(rows.drop(columns="label").to_numpy(float), rows["label"].to_numpy(float))

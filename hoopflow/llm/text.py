@@ -178,15 +178,17 @@ def map_texts(docs: DataFrame, keep: list[str], score: Callable[..., dict], fiel
     new = added.names
     keep = [c for c in keep if c.lower() not in {n.lower() for n in new}]
     kept = [docs[f"`{c}`"] for c in keep]
-    source = docs.select(*kept, docs[f"`{text}`"].alias("_text"),
-                         *[docs[f"`{c}`"].alias(f"_also{i}") for i, c in enumerate(also)])
+    at = keep.index(text) if text in keep else len(keep)
+    apart = [docs[f"`{text}`"].alias("_text")] if at == len(keep) else []
+    others = len(keep) + len(apart)
+    source = docs.select(*kept, *apart, *[docs[f"`{c}`"].alias(f"_also{i}") for i, c in enumerate(also)])
     schema = StructType([*docs.select(*kept).schema, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep))
+            texts = batch.column(at)
             for a, b, block in blocks(texts):
-                extra = [batch.column(len(keep) + 1 + i).slice(a, b - a) for i in range(len(also))]
+                extra = [batch.column(others + i).slice(a, b - a) for i in range(len(also))]
                 found = score(block, *extra)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i).slice(a, b - a) for i in range(len(keep))]
