@@ -25,15 +25,24 @@ def parse_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
         T.StructField(n, T.VariantType() if _is_text(t) else t) for n, t in fields])
 
 
+#: Member of the closing element that :func:`parse_json` looks for.
+_CLOSING = "_closing"
+
+
 def parse_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` that parses each line once however many members are read.
+    """The members of a text that is exactly one JSON object, else NULL.
 
-    Without options, Catalyst rewrites every ``parsed.field`` access into its
-    own single-field ``from_json``, so reading fifteen members parses the
-    line fifteen times.  Any reader option (here the default mode, spelled
-    out) keeps one parse that common-subexpression elimination shares.
+    ``from_json`` alone stops at the end of the first value and forgives
+    single quotes and NaN.  Here the text stands in an array before a closing
+    element: whatever else the text holds either breaks the array or moves
+    that element from second place.  The array passes through a one-element
+    ``transform`` so that each line is parsed once however often it is read.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSING}":true}}]'))
+    parsed = F.from_json(array, T.ArrayType(T.StructType([*schema, T.StructField(_CLOSING, T.BooleanType())])), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(
+        (F.size(a) == 2) & F.get(a, F.lit(1))[_CLOSING], F.get(a, F.lit(0)))), F.lit(0))
 
 
 def text_member(v: Column) -> Column:
@@ -44,7 +53,7 @@ def text_member(v: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (empty text is not)."""
-    return F.json_object_keys(text).isNotNull()
+    return parse_json(text, T.StructType([])).isNotNull()
 
 
 def payload_struct(text: Column, fields: list[tuple[str, T.DataType]] = SHOT_FIELDS,

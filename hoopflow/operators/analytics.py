@@ -3,9 +3,9 @@ shot make-probability model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.payload import decode_payload, is_json_object, utf8_text
+from ..functions.payload import payload_columns, utf8_text, with_payload
 from ..functions.shots import shot_zone
 from ..schemas import L
 from .silver import newest_run_per_game
@@ -45,21 +45,17 @@ def source_to_topic_lineage(statuses: DataFrame, source_shots: DataFrame, messag
                  .select("run_id", "game_id")
     src = source_shots.groupBy("game_id").agg(F.count(F.lit(1)).alias("source_shots"))
 
-    def shot_events(text, run_col):
-        d = decode_payload(text, [("event_id", L)] + ([("run_id", L)] if run_col is None else []),
-                           with_type=True)
-        run = d["run_id"] if run_col is None else run_col
-        return [run.alias("run_id"), d["event_id"].alias("event_id"),
-                (d["msg_type"] == F.lit("SHOT")).alias("_shot"),
-                (text.isNotNull() & is_json_object(text)).alias("_ok")]
-
-    def distinct_events(df, name):
-        return (df.where(F.col("_ok") & F.col("_shot") & F.col("event_id").isNotNull()
-                         & F.col("run_id").isNotNull())
-                  .groupBy("run_id").agg(F.count_distinct("event_id").alias(name)))
-
-    topic = distinct_events(messages.select(*shot_events(utf8_text(F.col("value")), None)), "topic_events")
-    landed = distinct_events(lines.select(*shot_events(F.col("value"), F.col("run_id"))), "landed_events")
+    def distinct_events(df, text, keep, name):
+        fields = [("event_id", L)] + ([] if keep else [("run_id", L)])
+        parsed = payload_columns(F.col("_payload"), fields, with_type=True)
+        events = with_payload(df, text, fields, keep, with_type=True).where(F.col("_payload").isNotNull())
+        return (events.select(*keep, *parsed.values())
+                      .where((F.col("msg_type") == F.lit("SHOT")) & F.col("event_id").isNotNull()
+                             & F.col("run_id").isNotNull())
+                      .groupBy("run_id").agg(F.count_distinct("event_id").alias(name)))
+
+    topic = distinct_events(messages, utf8_text(F.col("value")), [], "topic_events")
+    landed = distinct_events(lines, F.col("value"), ["run_id"], "landed_events")
     refined = silver.groupBy("run_id").agg(F.count_distinct("event_id").alias("refined_events"))
     out = (ok.join(src, "game_id", "left").join(topic, "run_id", "left")
              .join(landed, "run_id", "left").join(refined, "run_id", "left"))
@@ -95,9 +91,16 @@ def approx_distance_quantiles(shots: DataFrame, accuracy: int = 10000) -> DataFr
 #: number of angle sectors across the half plane.
 DISTANCE_BAND = 2.0
 ANGLE_SECTORS = 6
-#: Distances beyond this many bands share the last band, which bounds the
-#: number of model cells whatever the coordinates.
-MAX_BANDS = 30
+#: Bands have equal width up to this many; beyond, each reaches a quarter further
+#: than the one before, so even stray coordinates make few cells.
+EVEN_BANDS = 30
+
+
+def distance_band(distance: Column, width: float) -> Column:
+    """Number of the band a distance falls in, without an upper limit."""
+    even = distance / F.lit(width)
+    beyond = EVEN_BANDS + F.floor(F.log(even / EVEN_BANDS) / F.log(F.lit(1.25)))
+    return F.when(even < EVEN_BANDS, F.floor(even)).otherwise(beyond).cast("long")
 
 
 def _model_bins(df: DataFrame, band: float, sectors: int):
@@ -108,7 +111,7 @@ def _model_bins(df: DataFrame, band: float, sectors: int):
     sector = F.least(F.greatest(F.floor((angle + F.lit(3.141592653589793)) / F.lit(2 * 3.141592653589793)
                                         * F.lit(sectors)), F.lit(0)), F.lit(sectors - 1))
     return [shot_zone(dist).alias("_zone"), kind.alias("_kind"),
-            F.least(F.floor(dist / F.lit(band)), F.lit(MAX_BANDS)).cast("long").alias("_band"),
+            distance_band(dist, band).alias("_band"),
             sector.cast("int").alias("_sector")]
 
 
@@ -120,9 +123,9 @@ def make_probability(train: DataFrame, band: float = DISTANCE_BAND, sectors: int
     (zone, type, distance band, angle sector) cell, learned by one grouped
     aggregate; ``prior_weight`` pseudo-shots at the zone rate smooth sparse
     cells.  Cells nest inside zones, so with no smoothing each zone's mean
-    prediction equals its observed make rate.  The cell table is bounded by
-    3 zones x 3 kinds x (MAX_BANDS + 1) bands x sectors rows whatever the
-    data size, so it is broadcast back to the shots.
+    prediction equals its observed make rate.  Bands widen with distance, so
+    3 zones x 3 kinds x some 3,200 bands x sectors bound the cell table for
+    any finite coordinates, and it is broadcast back to the shots.
     """
     binned = train.select("*", *_model_bins(train, band, sectors))
     keys = ["_zone", "_kind", "_band", "_sector"]
@@ -199,11 +202,12 @@ def shot_clock_pressure(refined: DataFrame, band: float = SHOT_CLOCK_BAND) -> Da
     """Attempts, makes and make rate per shot-clock band and shot zone, over
     refined shots that carry a shot clock (later producers added it).
 
-    ``band_start`` is the lower edge of the band in seconds left on the
-    clock; a clock of exactly 24 falls in the top band.
+    ``band_start`` is the lower edge of the band in seconds left on the clock.
+    Clocks below 0 or above 24 are faults of the producer and show as bands of
+    their own.
     """
-    with_clock = refined.where(F.col("shot_clock").isNotNull() & (F.col("shot_clock") >= 0))
-    start = F.floor(F.least(F.col("shot_clock"), F.lit(24.0 - 1e-9)) / F.lit(band)) * F.lit(band)
+    with_clock = refined.where(F.col("shot_clock").isNotNull())
+    start = F.floor(F.col("shot_clock") / F.lit(band)) * F.lit(band)
     agg = (with_clock.select(start.cast("double").alias("band_start"), "shot_zone",
                              (F.col("shot_made") == 1).alias("made"))
                      .groupBy("band_start", "shot_zone")

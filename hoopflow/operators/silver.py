@@ -93,24 +93,15 @@ def latest_copies(silver: DataFrame, columns: list[str] | None = None) -> DataFr
     deterministic for every query that reads only those columns, and the
     scan reads nothing else.
 
-    Duplicates are rare, so the plan avoids shuffling whole rows: the keys
-    stored more than once come from an aggregate over the three key columns
-    only; rows with a unique key pass through an anti join against that set
-    (broadcast by AQE when its measured size is small) and only the
-    duplicated rows are ranked.
+    One shuffle on the key brings copies together; the window's rank limit
+    drops later copies that share a task before it.
     """
     keep = [c for c in (columns if columns is not None else silver.columns)
             if c not in SHOT_KEY and c != "processing_timestamp"]
-    narrow = silver.select(*SHOT_KEY, "processing_timestamp", *keep)
-    repeated = (silver.groupBy(*SHOT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select(*SHOT_KEY))
-    single = narrow.join(repeated, SHOT_KEY, "left_anti")
     order = [F.col("processing_timestamp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in keep]
     w = Window.partitionBy(*SHOT_KEY).orderBy(*order)
-    ranked = (narrow.join(repeated, SHOT_KEY, "left_semi")
-                    .withColumn("_copy", F.row_number().over(w))
-                    .where(F.col("_copy") == 1).drop("_copy"))
-    return single.unionByName(ranked)
+    return (silver.select(*SHOT_KEY, "processing_timestamp", *keep)
+                  .withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy"))
 
 
 def newest_run_per_game(shots: DataFrame) -> DataFrame:

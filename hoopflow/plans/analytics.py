@@ -136,8 +136,8 @@ SELECT player_id,
 FROM seq WHERE after_make IS NOT NULL GROUP BY player_id"""
 
 SHOT_CLOCK_PRESSURE_SQL = "WITH " + EVOLVED_SILVER_SQL + """
-SELECT floor(least(shot_clock, 24.0e0 - 1e-9) / 4.0e0) * 4.0e0 AS band_start, shot_zone,
+SELECT floor(shot_clock / 4.0e0) * 4.0e0 AS band_start, shot_zone,
   CAST(count(*) AS BIGINT) AS attempts, CAST(count(*) FILTER (WHERE shot_made = 1) AS BIGINT) AS made,
   count(*) FILTER (WHERE shot_made = 1) / count(*)::DOUBLE AS fg_fraction
-FROM refined WHERE shot_clock IS NOT NULL AND shot_clock >= 0
+FROM refined WHERE shot_clock IS NOT NULL
 GROUP BY ALL"""

@@ -33,7 +33,7 @@ def pending_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_game_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return extract.extract_shots(t.shots, _pending(t))
+    return extract.extract_shots(_pending_shots(t), _pending(t))
 
 
 def _runs(t: Tables) -> DataFrame:
@@ -41,7 +41,9 @@ def _runs(t: Tables) -> DataFrame:
 
 
 def _pending_shots(t: Tables) -> DataFrame:
-    return t.shots.join(t.games.select(F.col("id").alias("game_id")), "game_id", "left_semi")
+    """Shots of games above the cursor; the bound reaches the scan of the shots."""
+    last = extract.scalar(extract.read_cursor(t.extract_state))
+    return t.shots.where(F.col("game_id") > F.lit(last)).join(t.games.select(F.col("id").alias("game_id")), "game_id", "left_semi")
 
 
 def to_shot_events(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -200,7 +202,7 @@ def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parque
     except Exception as err:
         ws.append_ledger(runs.select("run_id", "game_id", F.lit("ERROR").alias("status"),
                                      finished.alias("finished_at"),
-                                     F.lit(str(err)[:4000]).alias("error_message")))
+                                     F.lit(str(err)).alias("error_message")))
         raise
     ws.append_ledger(runs.select("run_id", "game_id", F.lit("SUCCESS").alias("status"),
                                  finished.alias("finished_at"),

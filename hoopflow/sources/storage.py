@@ -9,6 +9,9 @@ set, so no stale rows survive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -57,11 +60,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _hadoop_path_exists(spark, path)
 
 
+#: Folder value that Spark writes for a NULL partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def leaf_path(root: str, partition_cols: list[str], values: tuple) -> str:
-    parts = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+    parts = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(partition_cols, values))
     return f"{root.rstrip('/')}/{parts}"
 
 
+def matching_keys(rows: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` in which NULL equals NULL."""
+    keys = keys.select(*[F.col(c).alias(f"_key_{c}") for c in cols]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in cols]
+    return rows.join(keys, reduce(and_, same), how)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        scope: DataFrame | None = None, scope_cols: list[str] | None = None,
                        rows_per_file: int | None = None) -> None:
@@ -83,12 +97,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
             # The run ids being replaced are per-write metadata; as a literal
             # IN filter they prune the listing to those runs' folders.
             run_ids = [r[0] for r in scope.select("run_id").distinct().collect()]
-            existing = existing.where(F.col("run_id").isin(run_ids))
-        existing = (existing.join(scope.select(*scope_cols).distinct(), scope_cols, "left_semi")
-                            .distinct())
-        fresh = df.select(*partition_cols).distinct()
+            existing = existing.where(F.col("run_id").isin(run_ids) | F.col("run_id").isNull())
+        existing = matching_keys(existing, scope, scope_cols, "left_semi").distinct()
         # Only leaf keys cross to the driver, and only those about to be cleared.
-        stale = [tuple(r) for r in existing.join(fresh, partition_cols, "left_anti").collect()]
+        stale = [tuple(r) for r in matching_keys(existing, df, partition_cols, "left_anti").collect()]
     (rebalanced(df, partition_cols, rows_per_file).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))

@@ -44,9 +44,14 @@ def test_each_line_is_parsed_once(spark, sf001):
         assert _plan(df).count("from_json(") == 1
 
 
-def test_stored_shot_dedup_does_not_sort_whole_table(spark, sf001):
+def test_stored_shots_are_read_and_ranked_once(spark, sf001):
     plan = _plan(gold.player_stats(spark, sf001))
-    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert plan.count("FileScan parquet") <= 1 and plan.count("row_number()") >= 1 and "Join" not in plan
+
+
+def test_extraction_filters_shots_by_the_cursor(spark, sf001):
+    from hoopflow.plans import extract
+    assert "GreaterThan(game_id," in _plan(extract.to_shot_events(spark, sf001))
 
 
 def test_gold_scans_read_only_needed_columns(spark, sf001):

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from hoopflow.operators import serving
 from hoopflow.plans import tables
 from hoopflow.sources import catalog
@@ -27,8 +29,16 @@ def test_gold_tables_register_and_serve_bounded_sql(spark, sf001, scratch_dir):
     assert set(counts) == {"player_stats", "game_stats", "shot_chart_data", "temporal_trends",
                            "shot_zone_analysis", "player_performance_summary"}
     assert counts["shot_chart_data"] == spark.table("gold_check.shot_chart_data").count()
-    top = catalog.query(spark, "SELECT player_id FROM gold_check.player_stats WHERE run_id = :r",
-                        {"r": 1}, max_rows=3)
-    assert top.count() == 3
+    players = "SELECT player_id FROM gold_check.player_stats WHERE run_id = :r"
+    n = catalog.query(spark, players, {"r": 1}).count()
+    assert catalog.query(spark, players, {"r": 1}, max_rows=n).count() == n > 1
+    with pytest.raises(ValueError, match="more than"):
+        catalog.query(spark, players, {"r": 1}, max_rows=n - 1)
     served = tables.query_gold_sql(spark, sf001, gold_root=f"{scratch_dir}/gold", database="gold_check")
     assert 0 < served.count() <= 15
+
+
+def test_registering_another_snapshot_serves_its_rows(spark, sf001, sf01, scratch_dir):
+    for name, folder in (("one", sf001), ("two", sf01), ("one", sf001)):
+        served = tables.query_gold_sql(spark, folder, gold_root=f"{scratch_dir}/{name}", database="gold_two")
+        assert served.count() > 0
