@@ -3,7 +3,7 @@
 An Aho-Corasick automaton lists every vocabulary piece that ends at each
 character.  One pass carries the best score and its number of pieces, so the
 counts equal those of the encoder, ties included, at a fraction of the memory.
-Each block's distinct stretches are counted once.  A null text has no tokens.
+Distinct stretches are counted once.  A null text has no tokens.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from .text import Block, map_texts, read_table
 
 #: Stretches that one pass counts, which bounds its lists.
 _TOGETHER = 20_000
+#: Distinct stretches whose counts a task keeps, some 32 MB.
+REMEMBERED = 2_000_000
 
 
 class PieceCounter:
@@ -31,6 +33,7 @@ class PieceCounter:
                 if len(text) == 1:
                     self.single.add(text)
         self.automaton.make_automaton()
+        self.known, self.tokens = np.zeros(0, np.uint64), np.zeros(0, int)
 
     def ends(self, text: str) -> list[int]:
         """Number of pieces in the best segmentation of every prefix of ``text``.
@@ -65,16 +68,23 @@ class PieceCounter:
         return count
 
     def count(self, block: Block) -> np.ndarray:
+        """Tokens of each text.  Stretches met in earlier blocks are looked up, not counted again."""
         block = Block(spaced(block.texts))
         spans = stretches(block, self.separate)
-        _, first, which = np.unique(block.hashes(spans.starts, spans.ends), return_index=True, return_inverse=True)
-        data = block.data.tobytes()
+        keys, first, which = np.unique(block.hashes(spans.starts, spans.ends), return_index=True, return_inverse=True)
+        if len(self.known) + len(keys) > REMEMBERED:
+            self.known, self.tokens = self.known[:0], self.tokens[:0]
+        new = ~np.isin(keys, self.known, assume_unique=True)
+        data, first = block.data.tobytes(), first[new]
         texts = [data[a:b].decode() for a, b in zip(spans.starts[first].tolist(), spans.ends[first].tolist())]
         sizes, begin = np.zeros(len(texts), int), 0
         for end in [*range(_TOGETHER, len(texts), _TOGETHER), len(texts)]:
             sizes[begin:end] = self.sizes(texts[begin:end])
             begin = end
-        return np.diff(np.r_[0, np.cumsum(sizes[which])][spans.bounds])
+        at = np.searchsorted(self.known, keys[new])
+        self.known, self.tokens = np.insert(self.known, at, keys[new]), np.insert(self.tokens, at, sizes)
+        found = self.tokens[np.searchsorted(self.known, keys)]
+        return np.diff(np.r_[0, np.cumsum(found[which])][spans.bounds])
 
     def sizes(self, texts: list[str]) -> np.ndarray:
         """Tokens of each stretch, found in one pass over all of them.
