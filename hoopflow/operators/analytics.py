@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions.payload import payload_columns, utf8_text, with_payload
 from ..functions.shots import shot_zone
 from ..schemas import L
-from .silver import newest_run_per_game
 
 
 def replay_changes(shots: DataFrame) -> DataFrame:
@@ -139,22 +138,21 @@ def make_probability(train: DataFrame, band: float = DISTANCE_BAND, sectors: int
 
 
 def make_probability_training_rows(shots: DataFrame) -> DataFrame:
-    """Each game through its newest run; shots with a 0/1 outcome and
+    """Of the shots of each game's newest run, those with a 0/1 outcome and
     coordinates not flagged invalid."""
-    return (newest_run_per_game(shots)
-            .where(F.col("shot_made").isin(0, 1) & ~F.coalesce(~F.col("is_valid_coordinates"), F.lit(False))))
+    return shots.where(F.col("shot_made").isin(0, 1) & ~F.coalesce(~F.col("is_valid_coordinates"), F.lit(False)))
 
 
 def season_player_totals(shots: DataFrame, games: DataFrame) -> DataFrame:
-    """Per season and player: games, shots, makes, points and rates, each game
-    counted once through its newest run.
+    """Per season and player: games, shots, makes, points and rates, over shots
+    of each game's newest run.
 
     Shots are first reduced to one row per (game, player), so the join with
     the games table moves per-game totals, not shots.  Games missing from the
     games table fall in a NULL season.
     """
-    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
-    per_game = newest.groupBy("game_id", "player_id").agg(
+    known = shots.where(F.col("player_id").isNotNull())
+    per_game = known.groupBy("game_id", "player_id").agg(
         F.count(F.lit(1)).alias("shots"), F.sum("shot_made").alias("made"),
         F.sum("points_scored").alias("points"))
     seasons = games.select(F.col("id").alias("game_id"), "season")
@@ -172,15 +170,15 @@ def season_player_totals(shots: DataFrame, games: DataFrame) -> DataFrame:
 def hot_hand_splits(shots: DataFrame) -> DataFrame:
     """Make rate of each player's shots right after a make and right after a
     miss (the player's previous shot in the same game run, by event id),
-    each game counted through its newest run.
+    over shots of each game's newest run.
 
     The window spans one player's shots in one run, so no task holds more
     than a single player's game.
     """
-    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
+    known = shots.where(F.col("player_id").isNotNull())
     w = Window.partitionBy("game_id", "run_id", "player_id").orderBy("event_id")
     prev = F.lag("shot_made").over(w)
-    seq = newest.select("player_id", (F.col("shot_made") == 1).alias("made"), (prev == 1).alias("after_make"))
+    seq = known.select("player_id", (F.col("shot_made") == 1).alias("made"), (prev == 1).alias("after_make"))
     made_i = F.col("made").cast("int")
     agg = seq.where(F.col("after_make").isNotNull()).groupBy("player_id").agg(
         F.count_if(F.col("after_make")).alias("shots_after_make"),

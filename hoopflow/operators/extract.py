@@ -41,8 +41,28 @@ def pending_games(games: DataFrame, cursor: DataFrame) -> DataFrame:
     predicate that reaches the games scan (or the source database).
     """
     last = scalar(cursor)
-    above = games.where(F.col("id") > F.lit(last)).select(F.col("id").alias("game_id"))
-    return consecutive_number(above, [], [F.col("game_id").asc()], "rank").select("game_id", "rank")
+    return ranked(games.where(F.col("id") > F.lit(last)).select(F.col("id").alias("game_id")))
+
+
+def ranked(games: DataFrame) -> DataFrame:
+    """Game ids with their 1-based rank in id order."""
+    return consecutive_number(games.select("game_id"), [], [F.col("game_id").asc()], "rank")
+
+
+def sent_games(statuses: DataFrame) -> DataFrame:
+    """Games of which at least one run succeeded."""
+    sent = statuses.where((F.col("status") == F.lit("SUCCESS")) & F.col("game_id").isNotNull())
+    return sent.select("game_id").distinct()
+
+
+def lost_games(games: DataFrame, cursor: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Games at or below the cursor that no run ever sent, ranked by id, with
+    how many runs the ledger holds for each."""
+    passed = games.where(F.col("id") <= F.lit(scalar(cursor))).select(F.col("id").alias("game_id"))
+    runs = ledger.groupBy("game_id").agg(F.count_distinct("run_id").alias("earlier_runs"))
+    lost = ranked(passed.join(sent_games(run_status(ledger)), "game_id", "left_anti"))
+    return lost.join(runs, "game_id", "left").select(
+        "game_id", "rank", F.coalesce("earlier_runs", F.lit(0)).cast("long").alias("earlier_runs"))
 
 
 def max_run_id(ledger: DataFrame) -> DataFrame:
@@ -145,8 +165,7 @@ def advance_cursor(cursor: DataFrame, pending: DataFrame, statuses: DataFrame) -
     """Move the cursor past the leading run of pending games that were sent
     successfully; stop at the first game without a successful run."""
     last = scalar(cursor)
-    sent = (statuses.where(F.col("status") == F.lit("SUCCESS")).where(F.col("game_id").isNotNull())
-                    .select("game_id").distinct().withColumn("sent", F.lit(True)))
+    sent = sent_games(statuses).withColumn("sent", F.lit(True))
     flagged = pending.join(sent, "game_id", "left").select(
         "game_id", F.coalesce("sent", F.lit(False)).alias("sent"))
     first_unsent = scalar(flagged.agg(F.min(F.when(~F.col("sent"), F.col("game_id")))))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import geometry as G
-from .silver import newest_run_per_game
 
 SHOT_ID = ["game_id", "run_id", "event_id"]
 
@@ -65,10 +64,10 @@ def tag_court_regions(chart: DataFrame) -> DataFrame:
 
 
 def court_region_summary(shots: DataFrame) -> DataFrame:
-    """Attempts, makes and accuracy per player and region; each game once,
-    through its newest run."""
-    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
-    tagged = newest.select("player_id", G.court_region(F.col("x"), F.col("y")).alias("region"), "shot_made")
+    """Attempts, makes and accuracy per player and region, over shots of each
+    game's newest run."""
+    known = shots.where(F.col("player_id").isNotNull())
+    tagged = known.select("player_id", G.court_region(F.col("x"), F.col("y")).alias("region"), "shot_made")
     agg = tagged.groupBy("player_id", "region").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("shot_made") == 1).alias("made"))
     return agg.withColumn("fg_fraction", F.col("made") / F.col("attempts"))
@@ -76,10 +75,10 @@ def court_region_summary(shots: DataFrame) -> DataFrame:
 
 def shot_density_grid(shots: DataFrame, cell: float = 2.0) -> DataFrame:
     """Attempts and makes per player on a ``cell``-foot grid of the folded
-    half court (in-bounds shots only; each game through its newest run)."""
-    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
+    half court (in-bounds shots of each game's newest run)."""
+    known = shots.where(F.col("player_id").isNotNull())
     x, y = F.col("x"), F.col("y")
-    inb = newest.where(G.in_bounds(x, y))
+    inb = known.where(G.in_bounds(x, y))
     cells = inb.select(
         "player_id",
         F.floor(x / F.lit(cell)).cast("int").alias("cell_x"),

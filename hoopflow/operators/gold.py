@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.shots import THREE, TWO
-from .silver import newest_run_per_game
 
 PLAYER_RUN = ["player_id", "game_id", "run_id"]
 
@@ -156,9 +155,9 @@ def shot_zone_analysis(shots: DataFrame) -> DataFrame:
 
 
 def player_totals_across_games(shots: DataFrame) -> DataFrame:
-    """Career totals per player, each game counted once through its newest run."""
-    newest = newest_run_per_game(shots).where(F.col("player_id").isNotNull())
-    agg = newest.groupBy("player_id").agg(
+    """Career totals per player, over shots of each game's newest run."""
+    known = shots.where(F.col("player_id").isNotNull())
+    agg = known.groupBy("player_id").agg(
         F.count_distinct("game_id").alias("games_played"),
         F.count(F.lit(1)).alias("shots"),
         F.sum("shot_made").cast("long").alias("made"),

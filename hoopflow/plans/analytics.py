@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType
 
 from ..operators import analytics, extract
 from ..sources.tables import Tables
-from .common import shots
+from .common import newest_shots, shots
 from .messages import DECODED_MESSAGES_SQL
 from .refine import EVOLVED_SILVER_SQL
 from .sql_common import DISTINCT_SHOTS_SQL, PARSED_LINES_SQL
@@ -33,7 +33,7 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def make_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["x", "y", "shot_type", "shot_made", "is_valid_coordinates"]
-    train = analytics.make_probability_training_rows(shots(spark, tables_dir, cols))
+    train = analytics.make_probability_training_rows(newest_shots(spark, tables_dir, cols))
     return analytics.make_probability(train).select("game_id", "run_id", "event_id", "p_make")
 
 
@@ -42,12 +42,12 @@ def season_player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     game's newest run."""
     t = Tables(spark, tables_dir)
     cols = ["player_id", "shot_made", "points_scored"]
-    return analytics.season_player_totals(shots(spark, tables_dir, cols), t.games)
+    return analytics.season_player_totals(newest_shots(spark, tables_dir, cols), t.games)
 
 
 def hot_hand_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's make rate right after a make and right after a miss."""
-    return analytics.hot_hand_splits(shots(spark, tables_dir, ["player_id", "shot_made"]))
+    return analytics.hot_hand_splits(newest_shots(spark, tables_dir, ["player_id", "shot_made"]))
 
 
 def shot_clock_pressure(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..operators.silver import latest_copies
+from ..operators.silver import latest_copies, newest_run_per_game
 from ..schemas import SILVER_COLUMNS, SILVER_SCHEMA, RUN_KEYS
 from ..session import new_workspace, resolve_clock
 from ..sources.storage import write_partitioned
@@ -27,6 +27,12 @@ def shots(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
     return latest_copies(Tables(spark, tables_dir).silver_shots, columns)
 
 
+def newest_shots(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`shots` of each game's newest run only, so that replays count
+    once.  The runs are chosen first: copies within older runs are never ranked."""
+    return latest_copies(newest_run_per_game(Tables(spark, tables_dir).silver_shots), columns)
+
+
 def clock(spark: SparkSession, now: _dt.datetime | str | None) -> _dt.datetime:
     return resolve_clock(spark, now)
 

@@ -12,9 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import extract
+from ..operators.messages import decode_messages
 from ..operators.ranking import consecutive_number
 from ..session import checkpointed, new_workspace
 from ..sources import topic
+from ..sources.storage import table_exists
 from ..sources.tables import Tables
 from .common import clock
 
@@ -180,33 +182,62 @@ def encode_message_table(messages: DataFrame) -> DataFrame:
     return messages.select("key", value.alias("value"), "run_id", "seq")
 
 
-def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parquet",
-                 options: dict[str, str] | None = None) -> DataFrame:
-    """Open a run per pending game, send its messages, record the outcome
-    and advance the cursor.  Returns the message table of the runs sent."""
-    spark = ws.spark
-    cursor = extract.read_cursor(ws.state)
-    pending = extract.pending_games(t.games, cursor)
-    runs = extract.assign_runs(pending, ws.ledger)
-    runs = checkpointed(runs)  # fixed before the ledger grows
-    if runs.isEmpty():
-        return message_table(_pending_shots(t).limit(0), runs, now)
-    ws.append_ledger(runs.select("run_id", "game_id", F.lit("STARTED").alias("status"),
-                                 F.lit(None).cast("timestamp").alias("finished_at"),
-                                 F.lit(None).cast("string").alias("error_message")))
-    messages = message_table(_pending_shots(t), runs, now)
-    finished = F.lit(now).cast("timestamp")
+def send_runs(ws: Workspace, shots: DataFrame, runs: DataFrame, now: _dt.datetime, fmt: str = "parquet",
+              options: dict[str, str] | None = None) -> DataFrame:
+    """Send the messages of ``runs`` and record in the ledger that each run
+    started and how it ended.  Returns the messages."""
+    def record(status: str, error: str | None = None) -> None:
+        finished = None if status == "STARTED" else now
+        ws.append_ledger(runs.select("run_id", "game_id", F.lit(status).alias("status"),
+                                     F.lit(finished).cast("timestamp").alias("finished_at"),
+                                     F.lit(error).cast("string").alias("error_message")))
+
+    record("STARTED")
+    messages = message_table(shots.join(runs.select("game_id"), "game_id", "left_semi"), runs, now)
     try:
         topic.publish(encode_message_table(messages), ws.topic_path, fmt, options, now=now,
                       order=["run_id", "seq"])
     except Exception as err:
-        ws.append_ledger(runs.select("run_id", "game_id", F.lit("ERROR").alias("status"),
-                                     finished.alias("finished_at"),
-                                     F.lit(str(err)).alias("error_message")))
+        record("ERROR", str(err))
         raise
-    ws.append_ledger(runs.select("run_id", "game_id", F.lit("SUCCESS").alias("status"),
-                                 finished.alias("finished_at"),
-                                 F.lit(None).cast("string").alias("error_message")))
+    record("SUCCESS")
+    return messages
+
+
+def settle_stopped_runs(ws: Workspace, now: _dt.datetime) -> None:
+    """Record SUCCESS for runs that a stop left as STARTED although the topic
+    holds their closing marker: everything before it was sent."""
+    if not table_exists(ws.spark, ws.topic_path):
+        return
+    started = extract.run_status(ws.ledger).where("status = 'STARTED'").select("run_id", "game_id")
+    keys = started.select(F.col("run_id").cast("string").cast("binary").alias("key"))
+    markers = decode_messages(topic.read_topic(ws.spark, ws.topic_path).join(keys, "key", "left_semi"))
+    sent = started.join(markers.where("msg_type = 'RUN_END'").select("run_id", "game_id"),
+                        ["run_id", "game_id"], "left_semi")
+    ws.append_ledger(checkpointed(sent).select(
+        "run_id", "game_id", F.lit("SUCCESS").alias("status"), F.lit(now).cast("timestamp").alias("finished_at"),
+        F.lit(None).cast("string").alias("error_message")))
+
+
+def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parquet",
+                 options: dict[str, str] | None = None, limit: int | None = None) -> DataFrame:
+    """Open a run per pending game, send its messages, record the outcome
+    and advance the cursor.  Returns the message table of the runs sent.
+
+    Games above the cursor that already have a successful run are not sent
+    again, so a job stopped at any step can simply be started anew.  ``limit``
+    sends only that many games, lowest ids first.
+    """
+    cursor = extract.read_cursor(ws.state)
+    pending = checkpointed(extract.pending_games(t.games, cursor))
+    if fmt == "parquet":
+        settle_stopped_runs(ws, now)
+    unsent = extract.ranked(pending.join(extract.sent_games(extract.run_status(ws.ledger)), "game_id", "left_anti"))
+    if limit is not None:
+        unsent = unsent.where(F.col("rank") <= F.lit(limit))
+    runs = checkpointed(extract.assign_runs(unsent, ws.ledger))  # fixed before the ledger grows
+    shots = t.shots.where(F.col("game_id") > F.lit(extract.scalar(cursor)))
+    messages = message_table(shots.limit(0), runs, now) if runs.isEmpty() else send_runs(ws, shots, runs, now, fmt, options)
     moved = extract.advance_cursor(cursor, pending, extract.run_status(ws.ledger))
     ws.write_state(extract.updated_state(ws.state, moved))
     return messages
@@ -214,39 +245,50 @@ def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parque
 
 def publish_pending_games(spark: SparkSession, tables_dir: str, now=None, fmt: str = "parquet",
                           ledger_path: str | None = None, state_path: str | None = None,
-                          topic_path: str | None = None) -> DataFrame:
+                          topic_path: str | None = None, limit: int | None = None) -> DataFrame:
     """Send every game above the cursor as its own run (see :func:`publish_runs`)."""
     t = Tables(spark, tables_dir)
     ws = Workspace(spark, tables_dir, "publish", ledger_path, state_path, topic_path)
-    return publish_runs(ws, t, clock(spark, now), fmt)
+    return publish_runs(ws, t, clock(spark, now), fmt, limit=limit)
+
+
+def resend_lost_games(spark: SparkSession, tables_dir: str, now=None, fmt: str = "parquet",
+                      ledger_path: str | None = None, state_path: str | None = None,
+                      topic_path: str | None = None) -> DataFrame:
+    """Send again every game the cursor has passed although no run of it
+    succeeded, so that failed sends leave no holes.  The cursor stays."""
+    now, t = clock(spark, now), Tables(spark, tables_dir)
+    ws = Workspace(spark, tables_dir, "resend", ledger_path, state_path, topic_path)
+    if fmt == "parquet":
+        settle_stopped_runs(ws, now)
+    lost = checkpointed(extract.lost_games(t.games, extract.read_cursor(ws.state), ws.ledger))
+    runs = checkpointed(extract.assign_runs(lost, ws.ledger))
+    if not runs.isEmpty():
+        send_runs(ws, t.shots, runs, now, fmt)
+    sent = extract.run_end_markers(t.shots.join(runs, "game_id", "left_semi"), runs, now)
+    return sent.join(lost, "game_id").select("game_id", "run_id", "earlier_runs", "shots_sent")
 
 
 def drain_pending_games(spark: SparkSession, tables_dir: str, now=None, fmt: str = "parquet",
                         ledger_path: str | None = None, state_path: str | None = None,
                         topic_path: str | None = None) -> DataFrame:
     """Send games one run each until none is above the cursor, then record
-    one SKIPPED attempt; returns one row per iteration.
+    one SKIPPED attempt; returns one row per iteration, as the ledger has it.
 
     The iterations are computed in one pass (iteration k sends the k-th
     pending game as run max + k) rather than one job per game, and leave the
     same ledger, cursor and topic as repeated one-game invocations.
     """
     now = clock(spark, now)
-    t = Tables(spark, tables_dir)
     ws = Workspace(spark, tables_dir, "drain", ledger_path, state_path, topic_path)
     top = extract.scalar(extract.max_run_id(ws.ledger))
-    pending = checkpointed(extract.pending_games(t.games, extract.read_cursor(ws.state)))
-    publish_runs(ws, t, now, fmt)
-    n = pending.count()
-    skipped = spark.createDataFrame([(top + n + 1, None, "SKIPPED", None, None)],
-                                    "run_id bigint, game_id bigint, status string, "
-                                    "finished_at timestamp, error_message string")
-    ws.append_ledger(skipped)
-    sent = pending.select(F.col("rank").alias("iteration"), (F.lit(top) + F.col("rank")).alias("run_id"),
-                          "game_id", F.lit("SUCCESS").alias("status"))
-    last = spark.createDataFrame([(n + 1, top + n + 1, None, "SKIPPED")],
-                                 "iteration bigint, run_id bigint, game_id bigint, status string")
-    return sent.unionByName(last)
+    publish_runs(ws, Tables(spark, tables_dir), now, fmt)
+    last = extract.scalar(extract.max_run_id(ws.ledger))
+    ws.append_ledger(spark.createDataFrame([(last + 1, None, "SKIPPED", None, None)],
+                                           "run_id bigint, game_id bigint, status string, "
+                                           "finished_at timestamp, error_message string"))
+    return extract.run_status(ws.ledger).where(F.col("run_id") > F.lit(top)).select(
+        (F.col("run_id") - F.lit(top)).alias("iteration"), "run_id", "game_id", "status")
 
 
 # Reference SQL (DuckDB) for the extraction jobs, used as test oracles.
@@ -365,3 +407,13 @@ SELECT s.run_id, s.game_id,
   CAST((SELECT count(*) FROM shot_messages m WHERE m.key = CAST(CAST(s.run_id AS VARCHAR) AS BLOB)) AS BIGINT)
     AS topic_messages
 FROM status s WHERE s.status = 'STARTED'"""
+
+RESEND_LOST_GAMES_SQL = "WITH " + _STATUS_CTE + """,
+lost AS (
+  SELECT g.id AS game_id, row_number() OVER (ORDER BY g.id) AS rank FROM games g
+  WHERE g.id <= (SELECT coalesce(max(last_processed_game_id), 0) FROM extract_state WHERE id = 1)
+    AND NOT EXISTS (SELECT 1 FROM status s WHERE s.game_id = g.id AND s.status = 'SUCCESS'))
+SELECT l.game_id, CAST((SELECT coalesce(max(run_id), 0) FROM run_ledger) + l.rank AS BIGINT) AS run_id,
+  CAST((SELECT count(DISTINCT run_id) FROM run_ledger r WHERE r.game_id = l.game_id) AS BIGINT) AS earlier_runs,
+  CAST((SELECT count(*) FROM shots s WHERE s.game_id = l.game_id) AS BIGINT) AS shots_sent
+FROM lost l"""

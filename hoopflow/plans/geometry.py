@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.geometry import CORNER_LINE_END, DEFAULT_PEAK, DEFAULT_STEPS
 from ..operators import geometry, serving
-from .common import CHART_COLUMNS, shots
+from .common import CHART_COLUMNS, newest_shots
 from .serving import chart_rows
 from .sql_common import DISTINCT_SHOTS_SQL
 
@@ -41,11 +41,11 @@ def shot_chart_trajectories(spark: SparkSession, tables_dir: str, peak: float =
 
 
 def court_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geometry.court_region_summary(shots(spark, tables_dir, CHART_COLUMNS))
+    return geometry.court_region_summary(newest_shots(spark, tables_dir, CHART_COLUMNS))
 
 
 def shot_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geometry.shot_density_grid(shots(spark, tables_dir, CHART_COLUMNS))
+    return geometry.shot_density_grid(newest_shots(spark, tables_dir, CHART_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the geometry jobs, used as test oracles.  The

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.operators import analytics
 from hoopflow.plans import analytics as jobs
-from hoopflow.plans.common import shots
+from hoopflow.plans.common import newest_shots, shots
 
 
 def test_approx_unique_players_within_5_percent(spark, sf01):
@@ -52,7 +52,7 @@ def test_model_is_calibrated_per_zone(spark, sf01):
 
 
 def test_model_ranks_held_out_shots(spark, sf01):
-    train = analytics.make_probability_training_rows(shots(spark, sf01))
+    train = analytics.make_probability_training_rows(newest_shots(spark, sf01))
     fit_rows = train.where(F.col("event_id") % 5 != 0)
     held = train.where(F.col("event_id") % 5 == 0)
     # Score held-out shots with cells learned from the other shots only.

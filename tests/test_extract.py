@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from hoopflow.operators import extract
+from hoopflow.operators.messages import decode_messages
 from hoopflow.operators.ranking import consecutive_number
 from hoopflow.plans import extract as extract_jobs
 
@@ -60,6 +61,49 @@ def test_publish_then_rerun_sends_nothing_new(spark, sf01, scratch_dir):
     assert extract.read_cursor(ws.state).first()[0] == games
 
 
+@pytest.mark.parametrize("stop", ["before the topic", "before SUCCESS", "before the cursor"])
+def test_a_stopped_send_goes_on_without_sending_twice(spark, sf01, scratch_dir, monkeypatch, stop):
+    ws = extract_jobs.Workspace(spark, sf01, "stopped", topic_path=f"{scratch_dir}/topic")
+    tables = extract_jobs.Tables(spark, sf01)
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        if stop == "before the topic":
+            patch.setattr(extract_jobs.topic, "publish", stopped)
+        elif stop == "before SUCCESS":
+            publish = extract_jobs.topic.publish
+            patch.setattr(extract_jobs.topic, "publish", lambda *a, **k: (publish(*a, **k), stopped()))
+        else:
+            patch.setattr(ws, "write_state", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            extract_jobs.publish_runs(ws, tables, NOW)
+    extract_jobs.publish_runs(ws, tables, NOW)
+    pending = [r.game_id for r in extract_jobs.pending_games(spark, sf01).collect()]
+    markers = decode_messages(spark.read.parquet(ws.topic_path)).where("msg_type = 'RUN_END'")
+    assert sorted(r.game_id for r in markers.collect()) == sorted(pending)
+    assert extract.read_cursor(ws.state).first()[0] == max(pending)
+
+
+def test_limit_sends_the_lowest_games_first(spark, sf01, scratch_dir):
+    ws = extract_jobs.Workspace(spark, sf01, "limited", topic_path=f"{scratch_dir}/topic")
+    pending = sorted(r.game_id for r in extract_jobs.pending_games(spark, sf01).collect())
+    sent = extract_jobs.publish_runs(ws, extract_jobs.Tables(spark, sf01), NOW, limit=2)
+    assert sorted(r.game_id for r in sent.select("game_id").distinct().collect()) == pending[:2]
+    assert extract.read_cursor(ws.state).first()[0] == pending[1]
+
+
+def test_lost_games_are_sent_once_and_the_cursor_stays(spark, sf01, scratch_dir):
+    ws = extract_jobs.Workspace(spark, sf01, "lost", topic_path=f"{scratch_dir}/topic")
+    paths = dict(ledger_path=ws.ledger_path, state_path=ws.state_path, topic_path=ws.topic_path)
+    before = extract.read_cursor(ws.state).first()[0]
+    sent = extract_jobs.resend_lost_games(spark, sf01, NOW, **paths).collect()
+    assert sent and spark.read.parquet(ws.topic_path).count() == sum(r.shots_sent + 1 for r in sent)
+    assert extract_jobs.resend_lost_games(spark, sf01, NOW, **paths).count() == 0
+    assert extract.read_cursor(ws.state).first()[0] == before
+
+
 def test_advance_cursor_stops_at_first_unsent(spark):
     cursor = spark.createDataFrame([(10,)], "last_processed_game_id bigint")
     pending = spark.createDataFrame([(11, 1), (12, 2), (13, 3)], "game_id bigint, rank bigint")
