@@ -92,7 +92,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     if table_exists(spark, path):
         if scope is None:
             scope = df.select(*scope_cols).distinct()
-        existing = spark.read.parquet(path).select(*partition_cols)
+        existing = spark.read.schema(df.schema).parquet(path).select(*partition_cols)
         if "run_id" in scope_cols:
             # The run ids being replaced are per-write metadata; as a literal
             # IN filter they prune the listing to those runs' folders.
