@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.payload import payload_columns, with_payload
-from ..functions.shots import enrichment_columns
+from ..functions.shots import enrichment_columns, is_valid_coordinates, is_valid_shot_type
 from ..schemas import SHOT_FIELDS, SHOT_FIELD_NAMES, SILVER_COLUMNS, SHOT_KEY
 
 #: Payload fields besides the line's own run columns.
@@ -104,6 +104,21 @@ def latest_copies(silver: DataFrame, columns: list[str] | None = None) -> DataFr
                   .withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy"))
 
 
+def with_validity_flags(shots: DataFrame) -> DataFrame:
+    """Fill validity flags that are NULL; flags with a value stay."""
+    return shots.withColumns({
+        "is_valid_coordinates": F.coalesce("is_valid_coordinates", is_valid_coordinates()),
+        "is_valid_shot_type": F.coalesce("is_valid_shot_type", is_valid_shot_type())})
+
+
+def runs_to_repair(silver: DataFrame) -> DataFrame:
+    """Runs that hold a shot twice or a NULL validity flag that can be filled."""
+    gap = ((F.col("is_valid_coordinates").isNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
+           | (F.col("is_valid_shot_type").isNull() & F.col("shot_type").isNotNull()))
+    shots = silver.groupBy(*SHOT_KEY).agg(F.count(F.lit(1)).alias("copies"), F.max(gap).alias("gap"))
+    return shots.where("copies > 1 OR gap").select("game_id", "run_id").distinct()
+
+
 def newest_run_per_game(shots: DataFrame) -> DataFrame:
     """Keep each game's shots from its greatest run_id only (replays count once).
 

@@ -3,7 +3,9 @@ computed for every run at once from the refined table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import gold, serving
 from ..sources.tables import Tables
@@ -11,6 +13,35 @@ from .common import BOX_SCORE_COLUMNS, CHART_COLUMNS, shots
 from .sql_common import DISTINCT_SHOTS_SQL
 
 
+def run_page(spark: SparkSession, gold_root: str, run_id: int | None = None) -> DataFrame:
+    """One run's dashboard page from the gold tables stored at ``gold_root``:
+    shots, points and accuracy per game, period, zone and player.
+
+    By default the newest run.  The run id is a literal filter on a partition
+    column, so only that run's files are read.
+    """
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(f"{gold_root.rstrip('/')}/{name}")
+
+    if run_id is None:
+        run_id = table("game_stats").agg(F.max("run_id")).first()[0]
+
+    def section(name: str, source: str, item: Column, shots: str, points: str, made: Column) -> DataFrame:
+        rows = table(source).where(F.col("run_id") == F.lit(run_id))
+        sums = rows.groupBy("game_id", item.cast("string").alias("item")).agg(
+            F.sum(shots).alias("shots"), F.sum(points).alias("points"), F.sum(made).alias("made"))
+        return sums.select(F.lit(name).alias("section"), F.col("game_id").cast("long").alias("game_id"), "item",
+                           "shots", "points", (F.col("made") / F.col("shots")).alias("fg_fraction"))
+
+    made_in_period = F.round(F.col("shooting_percentage") * F.col("shots_count"))
+    sections = [
+        section("game", "game_stats", F.lit(None), "total_shots", "total_points", F.col("total_made")),
+        section("period", "temporal_trends", F.col("period"), "shots_count", "total_points", made_in_period),
+        section("zone", "shot_zone_analysis", F.col("shot_zone"), "attempts", "points", F.col("made")),
+        section("player", "player_stats", F.col("player_id"), "total_shots", "total_points", F.col("made_shots"))]
+    return reduce(DataFrame.unionByName, sections)
+
+
 def freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest refresh time of the game table.
 

@@ -14,6 +14,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.ranking import consecutive_number
+from ..session import checkpointed
+
 
 #: Rows per file for tables holding one row per shot (about 100-200 MB of
 #: Parquet); partitions with more rows are split over several tasks.
@@ -141,38 +144,45 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     rebalanced(df, partition_cols, rows_per_file).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
-def fragmented_partitions(spark: SparkSession, path: str, partition_cols: list[str],
-                          min_files: int = 2) -> DataFrame:
-    """Partitions made of at least ``min_files`` data files, with their file count."""
+def partition_files(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
+    """Data files and rows of every partition."""
     t = spark.read.parquet(path)
     return (t.select(*partition_cols, F.col("_metadata.file_path").alias("file"))
-             .groupBy(*partition_cols).agg(F.count_distinct("file").alias("files"))
-             .where(F.col("files") >= min_files))
+             .groupBy(*partition_cols).agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("rows")))
 
 
 def compact_partitions(spark: SparkSession, path: str, partition_cols: list[str],
-                       staging: str, files_per_partition: int = 1, min_files: int = 2) -> int:
-    """Rewrite fragmented partitions into ``files_per_partition`` files each.
-
-    Rows are copied to ``staging`` first (a table cannot be overwritten while
-    it is being read), then written back with dynamic partition overwrite,
-    which replaces only the fragmented partitions.  Returns how many
-    partitions were rewritten.
+                       staging: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Rewrite partitions that have more files than their rows need.
+
+    A partition gets the fewest files that hold at most ``rows_per_file`` rows
+    each.  Its rows are dealt out by number, a file's worth to a task, so a
+    huge partition is spread over many tasks.  Rows are copied to ``staging``
+    first (a table cannot be overwritten while it is being read), then written
+    back with dynamic partition overwrite, which replaces only the fragmented
+    partitions.  Returns how many partitions were rewritten.
     """
-    targets = fragmented_partitions(spark, path, partition_cols, min_files).select(*partition_cols)
+    needed = F.ceil(F.col("rows") / F.lit(rows_per_file))
+    targets = partition_files(spark, path, partition_cols).where(F.col("files") > needed)
+    targets = checkpointed(targets.select(*partition_cols, (needed > 1).alias("_large")))
     n = targets.count()
     if n == 0:
         return 0
-    # AQE turns this semi join into a broadcast only when the measured size
+    # AQE turns these joins into a broadcast only when the measured size
     # of ``targets`` is under the broadcast threshold.
-    rows = spark.read.parquet(path).join(targets, partition_cols, "left_semi")
-    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_partition))
-            if files_per_partition > 1 else F.lit(0))
-    (rows.withColumn("_file", salt)
-         .repartition(*[F.col(c) for c in partition_cols], F.col("_file"))
-         .drop("_file")
-         .write.mode("overwrite").partitionBy(*partition_cols).parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(*partition_cols).parquet(path))
+    rows = spark.read.parquet(path)
+    dealt = (rows.join(targets.where("NOT _large").drop("_large"), partition_cols, "left_semi")
+                 .withColumn("_file", F.lit(0).cast("long")))
+    large = rows.join(targets.where("_large").drop("_large"), partition_cols, "left_semi")
+    if not targets.where("_large").isEmpty():
+        others = [F.col(c) for c in rows.columns if c not in partition_cols]
+        numbered = consecutive_number(large, partition_cols, [F.xxhash64(*others), *others], "_row")
+        dealt = dealt.unionByName(numbered.select(
+            *rows.columns, F.floor((F.col("_row") - 1) / F.lit(rows_per_file)).alias("_file")))
+    (dealt.repartition(*[F.col(c) for c in partition_cols], F.col("_file"))
+          .write.mode("overwrite").partitionBy(*partition_cols, "_file").parquet(staging))
+    staged = spark.read.parquet(staging)
+    (staged.repartition(*[F.col(c) for c in partition_cols], F.col("_file")).drop("_file")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .option("maxRecordsPerFile", str(rows_per_file)).partitionBy(*partition_cols).parquet(path))
     return n

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 import pytest
 
 from hoopflow.operators import serving
-from hoopflow.plans import tables
+from hoopflow.plans import gold, tables
+from hoopflow.plans.serving import run_page
 from hoopflow.sources import catalog
 from hoopflow.sources.tables import Tables
 
@@ -42,3 +43,15 @@ def test_registering_another_snapshot_serves_its_rows(spark, sf001, sf01, scratc
     for name, folder in (("one", sf001), ("two", sf01), ("one", sf001)):
         served = tables.query_gold_sql(spark, folder, gold_root=f"{scratch_dir}/{name}", database="gold_two")
         assert served.count() > 0
+
+
+def test_run_page_reads_one_run_from_stored_tables(spark, sf001, scratch_dir):
+    gold.build_gold_tables(spark, sf001, scratch_dir, chart_by_player=False)
+    games = spark.read.parquet(f"{scratch_dir}/game_stats")
+    for chosen in games.collect():
+        page = run_page(spark, scratch_dir, chosen.run_id)
+        sums = page.where(F.col("game_id") == chosen.game_id).groupBy("section").agg(F.sum("shots"), F.sum("points")).collect()
+        assert {tuple(r) for r in sums} == {(s, chosen.total_shots, chosen.total_points) for s in ("game", "period", "zone", "player")}
+    assert run_page(spark, scratch_dir, -5).isEmpty()
+    plan = run_page(spark, scratch_dir, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("(run_id") >= 4 and "PartitionFilters: [isnotnull(run_id" in plan

@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from hoopflow.plans.common import read_silver_table
+from hoopflow.operators.silver import runs_to_repair
+from hoopflow.plans import refine
+from hoopflow.plans.common import read_silver_table, working_silver_table
 from hoopflow.schemas import RUN_KEYS, SILVER_COLUMNS
-from hoopflow.sources.storage import (append_partitions, compact_partitions, replace_partitions,
+from hoopflow.sources.storage import (append_partitions, compact_partitions, partition_files, replace_partitions,
                                       write_partitioned)
 from hoopflow.sources.tables import Tables
 
@@ -91,3 +93,30 @@ def test_hot_run_is_written_by_several_tasks(spark, scratch_dir):
     write_partitioned(df, path, RUN_KEYS, rows_per_file=1000)
     assert len(glob.glob(f"{path}/game_id=1/run_id=1/*.parquet")) >= 5
     assert spark.read.parquet(path).count() == 10000
+
+
+def test_a_large_partition_gets_the_fewest_files_that_fit(spark, scratch_dir):
+    path = f"{scratch_dir}/large"
+    rows = spark.range(1050).select(F.when(F.col("id") < 1000, 1).otherwise(2).alias("game_id"), F.lit(1).alias("run_id"), "id")
+    rows.repartition(7).write.partitionBy(*RUN_KEYS).parquet(path)
+    assert compact_partitions(spark, path, RUN_KEYS, f"{scratch_dir}/staging", rows_per_file=300) == 2
+    files = {r.game_id: (r.files, r.rows) for r in partition_files(spark, path, RUN_KEYS).collect()}
+    assert files == {1: (4, 1000), 2: (1, 50)}
+    sizes = spark.read.parquet(path).groupBy("_metadata.file_path").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 300
+    assert compact_partitions(spark, path, RUN_KEYS, f"{scratch_dir}/again", rows_per_file=300) == 0
+
+
+def test_repair_rewrites_only_the_runs_that_need_it(spark, sf01):
+    path = working_silver_table(spark, sf01, "repair-test")
+
+    def files() -> set:
+        return {r[0] for r in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()}
+
+    before = files()
+    faulty = runs_to_repair(read_silver_table(spark, path)).count()
+    refine.repair_refined_table(spark, sf01, path)
+    repaired = files()
+    assert 0 < faulty < len(before) and len(before - repaired) == faulty
+    refine.repair_refined_table(spark, sf01, path)
+    assert files() == repaired
