@@ -7,8 +7,9 @@ each document's two histograms with those of its language by Jensen-Shannon
 distance and rejects documents that lie too far away.
 
 A document without text counts as empty and is rejected for being too short.
-Languages with too little text of their own, and documents without a language,
-are compared with the whole corpus.  An empty table gives an empty result.
+Documents without a language, or in one with too little text to tell how it
+looks, are compared with every language and with the whole corpus, and the
+nearest counts.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ CLASS_NOISE, COMMON_NOISE = 0.5, 1.7
 
 #: Share of a language's words that makes a word common: at most 1 / share words qualify.
 COMMON_SHARE = 0.002
-#: Share of all words that earns a language its own reference: at most 1 / share languages do.
-LANGUAGE_SHARE = 0.001
+#: So many words show how a language looks, however small its share of the corpus.
+LANGUAGE_WORDS = 10_000
 
 #: A document's share of a class is counted in steps of its square root, finer for rare classes.
 SHARE_STEPS = 400
@@ -106,8 +107,8 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     """Per language ('' for the whole corpus): class shares, common buckets and their shares.
 
     A class's share is the median over documents, which junk does not move.
-    Each task adds up its own documents before the shuffle.  What reaches the
-    driver is bounded by the two shares: 1,000 languages of 500 common words.
+    Each task adds up its own documents before the shuffle.  At most 500 common
+    words of each language reach the driver.
     """
     shares = CLASSES * (SHARE_STEPS + 1)
 
@@ -148,8 +149,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     cells = by_lang.where("lang != ''").unionByName(corpus)
     is_word = F.col("cell") >= shares
     sizes = cells.where(is_word).groupBy("lang").agg(F.sum("n").alias("words"))
-    whole = sizes.where("lang = ''").select(F.col("words").alias("all_words"))
-    large = sizes.crossJoin(F.broadcast(whole)).where(F.col("words") >= LANGUAGE_SHARE * F.col("all_words"))
+    large = sizes.where((F.col("lang") == "") | (F.col("words") >= LANGUAGE_WORDS))
     top = (cells.join(F.broadcast(large), "lang")
                 .where(~is_word | (F.col("n") >= COMMON_SHARE * F.col("words")))
                 .select("lang", "cell", "n", "words"))
@@ -178,6 +178,19 @@ def shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, distance, 0.0)
 
 
+def reference_distances(reference: tuple[np.ndarray, np.ndarray, np.ndarray], own: np.ndarray, classes: np.ndarray,
+                        buckets: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Distances of the texts ``own`` from one reference: a row by classes and a row by common words."""
+    shares, common, word_shares = reference
+    place = np.full(BUCKETS, len(common))
+    place[common] = np.arange(len(common))
+    mine = own[text]
+    row = (np.cumsum(own) - 1)[text[mine]]
+    cells = row * len(word_shares) + place[buckets[mine]]
+    counts = np.bincount(cells, minlength=own.sum() * len(word_shares)).reshape(-1, len(word_shares))
+    return np.stack([shannon_distance(classes[own], shares), shannon_distance(counts, word_shares)])
+
+
 def judge(docs: DataFrame, keep: list[str] | None = None, max_class_distance: float = MAX_CLASS_DISTANCE,
           max_common_distance: float = MAX_COMMON_DISTANCE) -> DataFrame:
     """Columns ``keep`` (all by default) with the counts, both distances, ``base_failed`` and ``kept``."""
@@ -189,22 +202,22 @@ def judge(docs: DataFrame, keep: list[str] | None = None, max_class_distance: fl
         words = block.words()
         buckets, text, classes = word_buckets(block, words), words.text_of, class_histogram(block)
         names = np.array([x if x in references else "" for x in langs.to_pylist()], object)
-        by_class, by_word = np.zeros(len(block)), np.zeros(len(block))
-        for name in set(names) & set(references):
-            shares, common, word_shares = references[name]
+        spread = 1 / np.sqrt(np.maximum(n_words, 1))
+        limits = np.stack([max_class_distance + CLASS_NOISE * spread, max_common_distance + COMMON_NOISE * spread])
+        limits[1, n_words < MIN_WORDS_FOR_COMMON] = np.inf
+        distances = np.zeros((2, len(block)))
+        for name in set(names):
             own = names == name
-            by_class[own] = shannon_distance(classes[own], shares)
-            place = np.full(BUCKETS, len(common))
-            place[common] = np.arange(len(common))
-            mine = own[text]
-            row = (np.cumsum(own) - 1)[text[mine]]
-            cells = row * len(word_shares) + place[buckets[mine]]
-            counts = np.bincount(cells, minlength=own.sum() * len(word_shares)).reshape(-1, len(word_shares))
-            by_word[own] = shannon_distance(counts, word_shares)
+            nearest = np.full(own.sum(), np.inf)
+            for reference in [references[name]] if name else references.values():
+                apart = reference_distances(reference, own, classes, buckets, text)
+                excess = (apart / limits[:, own]).max(axis=0)
+                closer = excess < nearest
+                nearest[closer] = excess[closer]
+                distances[:, np.flatnonzero(own)[closer]] = apart[:, closer]
+        by_class, by_word = distances
         failed = (n_words < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
-        spread = 1 / np.sqrt(np.maximum(n_words, 1))
-        usual = by_class <= max_class_distance + CLASS_NOISE * spread
-        usual &= (by_word <= max_common_distance + COMMON_NOISE * spread) | (n_words < MIN_WORDS_FOR_COMMON)
+        usual = (distances <= limits).all(axis=0)
         return found | {"class_distance": by_class, "common_distance": by_word,
                         "base_failed": failed, "kept": ~failed & usual}
 

@@ -53,6 +53,24 @@ def test_clean_texts_stay_and_junk_goes(judged):
     assert sorted(i for i in found if found[i].kept) == list(range(len(ODD), len(texts) - 2))
 
 
+def test_rare_and_missing_languages(spark):
+    """Clean texts stay in a language with under a thousandth of all words, and without a language."""
+    # Invented second language: other common words.
+    def foreign(seed, n):
+        swap = {"the": "zij", "of": "wik", "and": "bup", "to": "gom"}
+        return " ".join(swap.get(w, w) for w in prose(seed, n).split(" "))
+
+    common = [(i, prose(i, 300), "en") for i in range(100)]
+    rare = [(1000 + i, foreign(i, 300), "xx") for i in range(36)]
+    unnamed = [(2000, foreign(77, 1200), None), (2001, foreign(78, 1200), "yy"), (2002, prose(79, 1200), None)]
+    # Junk made up for the test: symbols after every word.
+    junk = [(3000, foreign(80, 1200).replace(" ", "### "), None), (3001, foreign(81, 1200).upper().replace(" ", "!! "), "yy")]
+    docs = spark.createDataFrame(common + rare + unnamed + junk, "doc_id long, text string, lang string")
+    many = docs.where("lang = 'en'").crossJoin(spark.range(400)).select("doc_id", "text", "lang")
+    found = rules.judge(docs.where("lang IS NULL OR lang != 'en'").union(many), ["doc_id"]).where("doc_id >= 1000").collect()
+    assert {r.doc_id for r in found if r.kept} == {i for i, _, _ in rare + unnamed}
+
+
 def test_base_rule_overrides_the_distances(judged):
     found, _ = judged
     for r in found.values():
