@@ -11,9 +11,10 @@ them.  Within a bucket only texts that are not yet connected are compared, and
 only links that connect something leave the task.
 
 Large buckets are dealt out in blocks.  A second pass compares whatever their
-texts left unconnected with the whole bucket, so that no link is lost.
+texts left unconnected with the whole bucket, two blocks at a time, so that no
+link is lost and no task grows with the bucket.
 
-Exact copies are one text from the start.  A null text counts as empty; texts
+Texts with the same words in the same order are one text from the start.  A null text counts as empty; texts
 without words are near copies of nothing.  Rows without a doc_id are left out,
 and rows that repeat one count as one document with several texts.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import checkpointed
 from .components import connected_components
@@ -32,7 +33,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Two texts with similarity 0.8 meet in some table with a chance of 0.9999.
 TABLES, SAMPLES = 14, 3
-#: Texts that one task compares with each other.
+#: Texts in a block.  One task compares those of one block, or of two.
 BLOCK_TEXTS = 400
 
 
@@ -164,11 +165,38 @@ def _compare(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(texts, "id").groupBy("bucket", "block").applyInArrow(link, "a long, b long")
 
 
+def _single_spaced(text: Column) -> Column:
+    """Words joined by single spaces; a text without words stays as it is."""
+    words = F.trim(F.regexp_replace(text, "[\\t-\\r ]{2,}|[\\t-\\r]", " "))
+    return F.when(words != "", words).otherwise(text)
+
+
+def _pairs_of_blocks(split: DataFrame) -> DataFrame:
+    """Deal out buckets (bucket, id, part_of) so that texts of different parts meet in some pair of blocks.
+
+    Texts of a bucket's largest part need not meet each other.  Their blocks come
+    last, and each pair holds at least one block of other texts.
+    """
+    parts = split.groupBy("bucket", "part_of").count()
+    sizes = parts.groupBy("bucket").agg(F.max_by("part_of", F.struct("count", "part_of")).alias("largest"),
+                                        F.max("count").alias("inside"), F.sum("count").alias("n")).where("n > inside")
+    sizes = sizes.select("bucket", "largest", F.ceil((F.col("n") - F.col("inside")) / BLOCK_TEXTS).alias("others"),
+                         F.ceil(F.col("inside") / BLOCK_TEXTS).alias("insiders"))
+    within, total = F.col("part_of") == F.col("largest"), F.col("others") + F.col("insiders")
+    place = F.xxhash64("id", "bucket")
+    own = F.when(within, F.col("others") + F.pmod(place, F.col("insiders"))).otherwise(F.pmod(place, F.col("others")))
+    dealt = split.join(sizes, "bucket").select("bucket", "id", "part_of", own.alias("own"), total.alias("total"),
+                                               F.when(within, F.col("others")).otherwise(total).alias("partners"))
+    partners = F.filter(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1), lambda k: k != F.col("own"))
+    pair = F.transform(partners, lambda k: F.least(k, "own") * F.col("total") + F.greatest(k, "own"))
+    return dealt.select("bucket", F.explode(pair).alias("block"), "id", "part_of")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each distinct doc_id: ``class_id``, the smallest doc_id among its copies and near copies."""
     keys = ", ".join(f"k{t} long" for t in range(TABLES))
     docs = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+        F.col("doc_id").cast("long").alias("doc_id"), _single_spaced(F.coalesce("text", F.lit(""))).alias("text"))
     digests = docs.withColumn("digest", F.unhex(F.md5("text")))
     sketches = map_texts(digests, ["doc_id", "digest"],
                          lambda block: {f"k{t}": c.view(np.int64) for t, c in enumerate(np.ascontiguousarray(sketch(block).T))}, keys)
@@ -192,14 +220,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     if not split.isEmpty():
         found = connected_components(links)
         split = split.join(found, "id", "left").withColumn("part_of", F.coalesce("component", "id")).drop("component")
-        parts = split.groupBy("bucket", "part_of").count()
-        largest = parts.groupBy("bucket").agg(F.max_by("part_of", F.struct("count", "part_of")).alias("largest"),
-                                              F.count(F.lit(1)).alias("parts")).where("parts > 1")
-        rest = split.join(largest, "bucket")
-        everywhere = F.when(F.col("part_of") == F.col("largest"), F.array(block)).otherwise(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        rest = rest.select("bucket", F.explode(everywhere).alias("block"), "id", "part_of")
-        links = links.union(_compare(rest, texts))
+        links = links.union(_compare(_pairs_of_blocks(split), texts))
 
     # Texts that share a doc_id belong together as well.
     classes = sketches.join(distinct.select("digest", "id"), "digest").select("doc_id", "id")

@@ -72,6 +72,39 @@ def test_classes_equal_all_pairs(spark, monkeypatch, block):
     assert found == plain_classes(rows)
 
 
+@pytest.fixture()
+def met(monkeypatch):
+    """Sizes of the groups of texts that tasks compare, with blocks of 10 texts."""
+    sizes, compare = [], near._compare
+
+    def watch(members, texts):
+        sizes.extend(r["count"] for r in members.groupBy("bucket", "block").count().collect())
+        return compare(members, texts)
+
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 10)
+    monkeypatch.setattr(near, "_compare", watch)
+    return sizes
+
+
+def test_a_shared_passage_fills_no_task(spark, met):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    passage = rng.choices(words, k=140)
+    rows = [(i, " ".join(passage + rng.choices(words, k=60))) for i in range(200)]
+    rows += [(200 + i, rows[i][1] + " end") for i in range(0, 200, 20)]
+    found = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 200 for i, _ in rows}
+    assert 0 < max(met) < 40
+
+
+def test_white_space_makes_no_new_text(spark, met):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words[:i]) + "\r\n\t \x0b\x0c"[i % 6:] + " " * (i + 1) + " ".join(words[i:])) for i in range(40)]
+    found = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 40
+    assert met == []
+
+
 def test_alignment_equals_a_plain_one():
     rng = random.Random(5)
     for _ in range(300):
