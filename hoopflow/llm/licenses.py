@@ -60,6 +60,8 @@ VERSIONED = [
     ("ms-pl", "microsoft public license", "ms pl", "1"),
     ("ms-rl", "microsoft reciprocal license", "ms rl", "1"),
 ]
+#: What GNU notices say between a licence's name and its version.
+PUBLISHED = "(?: as published by the free software foundation(?: either)?)?"
 #: Creative Commons terms and how their names are written out.
 CC_TERMS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s",
             "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike",
@@ -126,7 +128,7 @@ def signature_rules() -> list[Rule]:
         keyword = max(re.sub(r"\(.*?\)\??|\[.*?\]", "|", name).split("|"), key=len).strip()
         add(1, label, keyword, name)
         for version in versions.split():
-            named = f"{name}(?: version | v | v| ){number(version)}"
+            named = f"{name}{PUBLISHED}(?: version | v | v| ){number(version)}"
             add(4, f"{label}-{version}-or-later", keyword, f"{named} (?:of the license )?or (?:at your option )?(?:any )?later")
             add(3, f"{label}-{version}", keyword, named)
             add(2, f"{label}-{version}", short, f"{short}(?: version | v| v |v| ){number(version)}")

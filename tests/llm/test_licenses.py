@@ -33,6 +33,11 @@ NOTICES = [
     ("GNU General Public License v2.0", "gpl-2"),
     ("GPLv3 and LGPL-2.1", "gpl-3,lgpl-2.1"),
     ("the GNU General Public License", "gpl"),
+    ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or\n"
+     "(at your option) any later version.", "gpl-2-or-later"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, "
+     "or (at your option) any later version.", "lgpl-2.1-or-later"),
+    ("GNU Affero General Public License as published by the Free Software Foundation, version 3.", "agpl-3"),
     ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa-4"),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
     ("é MIT ñ under the MIT license 漢字 cc by nc", "cc-by-nc,mit"),
