@@ -76,8 +76,7 @@ def frequent_features(toxic: DataFrame, n_toxic: int) -> np.ndarray:
                 new = np.ones(len(text), bool)
                 new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
                 found, n = np.unique(hashes[new], return_counts=True)
-                often = n >= min(2, LEAST_SHARE * len(block))
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["f", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["f", "n"])
 
     counts = toxic.select("text").mapInArrow(count, "f long, n long").groupBy("f").agg(F.sum("n").alias("n"))
     rows = counts.where(F.col("n") >= LEAST_SHARE * n_toxic).select("f").toPandas()

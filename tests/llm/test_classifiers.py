@@ -4,11 +4,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hoopflow.llm import quality_model, toxicity
 from hoopflow.llm.labels import held_out, training_rows
+from hoopflow.llm.text import Block
 
 # Harmless stand-ins for insults.
 INSULTS = ["grobnik", "grobnikel", "snarfle", "blorpish"]
@@ -59,6 +61,13 @@ def test_toxicity_on_held_out_texts(corpus):
     assert accuracy(found, truth, "toxicity", 1, toxicity.THRESHOLD) > 0.97
 
 
+def test_features_count_across_blocks(spark):
+    # Two tasks of 300 texts: one holds the word once, the other twice.
+    texts = spark.range(0, 600, 1, 2).select(F.when(F.col("id").isin(0, 300, 301), "grobnik").otherwise(F.concat(F.lit("w"), "id")).alias("text"))
+    _, hashes = toxicity.word_features(Block(pa.array(["grobnik"], pa.large_string())))
+    assert np.isin(hashes, toxicity.frequent_features(texts, 600)).all()
+
+
 def test_held_out_labels_are_never_learned(spark, corpus):
     _, labels, _ = corpus
     rows = training_rows(labels, "toxic", 10 ** 6).collect()
