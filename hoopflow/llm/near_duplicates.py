@@ -1,7 +1,9 @@
 """Group documents that are copies or near copies of each other.
 
-Texts are compared as sequences of five-word runs: the similarity of two texts
-is the number of runs they share in the same order, divided by all their runs.
+Texts are compared as sequences of words: the similarity of two texts is the
+number of words they share in the same order, divided by all their words, so
+that a changed word costs one word.  They must also share a part of their
+five-word runs, which texts of the same common words don't.
 
 ``sketch`` finds candidates with Order MinHash: under each of ``TABLES`` hash
 functions it takes the ``SAMPLES`` smallest runs of a text, labelled by
@@ -27,20 +29,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import checkpointed
 from .components import connected_components
-from .text import Block, map_texts, mix, read_table, repeated, run_hashes, windows
+from .text import Block, Spans, map_texts, mix, read_table, repeated, run_hashes, windows
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Two texts with similarity 0.8 meet in some table with a chance of 0.9999.
+#: Least share of five-word runs; one changed word breaks five of them.
+RUN_SHARE = 0.25
+#: Texts that share 80% of their runs meet in some table with a chance of 0.9999, those in which
+#: one word in 20 was changed with one of 0.98.
 TABLES, SAMPLES = 14, 3
 #: Texts in a block.  One task compares those of one block, or of two.
 BLOCK_TEXTS = 400
 
 
-def word_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def word_runs(block: Block, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's five-word runs and where each text's begin; a shorter text is one run."""
-    words = block.words()
-    hashes = block.hashes(words.starts, words.ends)
     first, runs = windows(hashes, words, RUN_WORDS)
     text = words.text_of[first]
     for size in range(1, RUN_WORDS):
@@ -65,7 +68,8 @@ def by_occurrence(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def sketch(block: Block) -> np.ndarray:
     """A bucket key per text and table; texts without words get zeros."""
-    runs, bounds = word_runs(block)
+    words = block.words()
+    runs, bounds = word_runs(block, words, block.hashes(words.starts, words.ends))
     counts = np.diff(bounds)
     text = np.repeat(np.arange(len(block)), counts)
     labelled = by_occurrence(runs, text)
@@ -89,7 +93,7 @@ def sketch(block: Block) -> np.ndarray:
     return keys
 
 
-def runs_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
+def words_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence that pairs places at most ``band`` apart.
 
     Bit j of ``free`` says whether place ``base + j`` of ``b`` can still lengthen it.
@@ -124,13 +128,16 @@ def runs_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
 
 def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     total = len(a) + len(b)
-    shared = runs_in_order(a, b, int(total * (1 - least) / (1 + least)) + 1)
+    shared = words_in_order(a, b, int(total * (1 - least) / (1 + least)) + 1)
     return shared >= least * (total - shared)
 
 
 def link_texts(ids: list[int], groups: list[int], texts: pa.Array) -> list[tuple[int, int]]:
     """Links between similar texts of different groups, each of which joins two groups that no earlier one did."""
-    runs, bounds = word_runs(Block(texts))
+    block = Block(texts)
+    words = block.words()
+    hashes = block.hashes(words.starts, words.ends)
+    runs, bounds = word_runs(block, words, hashes)
     counts = np.diff(bounds)
     text = np.repeat(np.arange(len(ids)), counts)
     labelled = by_occurrence(runs, text)
@@ -138,17 +145,19 @@ def link_texts(ids: list[int], groups: list[int], texts: pa.Array) -> list[tuple
     keys, holders = labelled[order], text[order]
     low, high = np.searchsorted(keys, labelled), np.searchsorted(keys, labelled, side="right")
     group = np.unique(groups, return_inverse=True)[1]
+    n_words, own = words.counts, np.split(hashes, words.bounds[1:-1])
     links = []
     for i in range(1, len(ids)):
         if not (group[:i] != group[i]).any():
             continue
-        # Runs shared with each earlier text, in any order, bound the similarity from above.
+        # Runs shared with each earlier text, in any order.
         a, n = low[bounds[i]:bounds[i + 1]], (high - low)[bounds[i]:bounds[i + 1]]
         at = np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(holders[at], minlength=len(ids))[:i]
-        likely = np.flatnonzero((shared >= SIMILARITY * (counts[i] + counts[:i] - shared)) & (shared > 0))
+        likely = np.flatnonzero((shared >= RUN_SHARE * (counts[i] + counts[:i] - shared)) & (shared > 0) &
+                                (np.minimum(n_words[i], n_words[:i]) >= SIMILARITY * np.maximum(n_words[i], n_words[:i])))
         for j in likely[np.argsort(-shared[likely], kind="stable")].tolist():
-            if group[i] != group[j] and similar(runs[bounds[i]:bounds[i + 1]], runs[bounds[j]:bounds[j + 1]]):
+            if group[i] != group[j] and similar(own[i], own[j]):
                 links.append((ids[i], ids[j]))
                 group[group == group[i]] = group[j]
     return links

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.ranking import top_k_per_group
 from ..session import checkpointed
-from .text import Block, Spans, blocks, byte_set, mix, read_table
+from .text import Block, Spans, blocks, bounded_batches, byte_set, mix, read_table
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
@@ -176,7 +176,7 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
 
     Each language also has one row without words, whose ``f`` is the number of all its words.
     """
-    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
+    docs = bounded_batches(docs).select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     windows = count_windows(docs, frequent_cells(docs, least_count))
     longest = windows.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
     sums = longest.rollup("lang", *COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("dropped"))

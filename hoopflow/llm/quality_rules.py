@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpointed
-from .text import Block, Spans, blocks, byte_set, map_texts, mix, read_table, repeated, windows
+from .text import Block, Spans, blocks, bounded_batches, byte_set, map_texts, mix, read_table, repeated, windows
 
 #: Fewer words than this fail the filter.
 MIN_WORDS = 50
@@ -141,7 +141,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
                     total[shares:] += np.bincount(buckets[own[text]], minlength=BUCKETS)
         yield from flush()
 
-    by_lang = (docs.select(F.col("lang").cast("string"), "text")
+    by_lang = (bounded_batches(docs).select(F.col("lang").cast("string"), "text")
                    .mapInArrow(count, "lang string, cell long, n long")
                    .groupBy("lang", "cell").agg(F.sum("n").alias("n")))
     by_lang = checkpointed(by_lang)

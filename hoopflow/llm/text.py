@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 21
+#: Most bytes that Spark gathers for one Arrow batch of texts.
+BATCH_BYTES = 1 << 23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -165,6 +168,18 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int,
         yield a, b, Block(texts.slice(a, b - a))
 
 
+def bounded_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``.
+
+    Texts vary too much in length for a limit on rows, and a batch is in memory
+    several times on its way to Python and back.
+    """
+    conf = docs.sparkSession.conf
+    if int(conf.get(_BATCH_SETTING, f"{BATCH_BYTES + 1}b").rstrip("b")) > BATCH_BYTES:
+        conf.set(_BATCH_SETTING, f"{BATCH_BYTES}b")
+    return docs
+
+
 def map_texts(docs: DataFrame, keep: list[str], score: Callable[..., dict], fields: str,
               text: str = "text", also: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` of ``docs`` and, for each row, the ``fields`` that ``score`` finds.
@@ -195,7 +210,7 @@ def map_texts(docs: DataFrame, keep: list[str], score: Callable[..., dict], fiel
                     + [x if isinstance(x, pa.Array) else pa.array(x) for x in (found[n] for n in new)],
                     names=[*keep, *new])
 
-    return source.mapInArrow(run, schema)
+    return bounded_batches(source).mapInArrow(run, schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

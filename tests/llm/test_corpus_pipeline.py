@@ -56,3 +56,16 @@ def test_odd_rows_clashing_names_and_empty_tables(spark, sf001):
             assert found.columns == frame.columns, name
             assert {r.kept for r in found.collect()} <= {"own"}, name
         assert corpus_pipeline.tokenize(spark, frame, sf001).count() == frame.count()
+
+
+def test_rows_without_an_id_or_sharing_one(spark, sf001):
+    """Each row without an id is mixed on its own, equal rows together; of rows with one id the first text stays."""
+    texts = {"en": ["word " * n for n in (60, 70, 80, 90)], "de": ["wort " * 400]}
+    rows = [(None, text, lang, lang) for lang, own in texts.items() for text in own] + [(None, "word " * 60, "en", "en")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf001)
+    words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert abs(words["de"] - 880 * 5 / 7) <= 400 and abs(words["en"] - 880 * 2 / 7) <= 90
+    shared = [(1, "b c d", "en", "s"), (1, "a c d", "en", "s"), (2, "x y z", "en", "s"), (2, "x y z", "en", "s"), (None, "x y z", "en", "s")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(shared, docs.schema), sf001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "x y z"), (1, "a c d"), (2, "x y z")]

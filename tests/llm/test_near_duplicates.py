@@ -1,6 +1,7 @@
 """Near-duplicate classes against comparing all pairs of texts by plain alignment."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -32,12 +33,13 @@ def plain_classes(rows):
             i = root[i]
         return i
 
-    split = {i: runs(t) for i, t in rows}
+    split = {i: Counter(runs(t)) for i, t in rows}
     texts = dict(rows)
     for i, j in combinations(root, 2):
-        a, b = split[i], split[j]
         alike = (texts[i] or "") == (texts[j] or "")
-        if not alike and a and b and len(set(a) & set(b)) * 3 > len(set(a)):
+        shared = (split[i] & split[j]).total()
+        if not alike and shared and shared >= 0.25 * (split[i] | split[j]).total():
+            a, b = texts[i].split(), texts[j].split()
             n = plain_common(a, b)
             alike = n >= 0.8 * (len(a) + len(b) - n)
         if alike:
@@ -72,6 +74,22 @@ def test_classes_equal_all_pairs(spark, monkeypatch, block):
     assert found == plain_classes(rows)
 
 
+@pytest.mark.parametrize("changed", [0.01, 0.03, 0.05])
+def test_edited_copies_are_found(spark, changed):
+    """Of copies with up to one word in 20 changed, at least nine in ten are found; texts that share a passage stay apart."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    passage = rng.choices(words, k=100)
+    rows = []
+    for i in range(200):
+        base = rng.choices(words, k=rng.choice([60, 200, 500]))
+        edited = [rng.choice(words) if rng.random() < changed else w for w in base]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(edited)), (1000 + i, " ".join(passage + rng.choices(words, k=100)))]
+    found = {r.doc_id: r.class_id for r in near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * i + 1] == 2 * i for i in range(200)) >= 180
+    assert all(found[1000 + i] == 1000 + i for i in range(200))
+
+
 @pytest.fixture()
 def met(monkeypatch):
     """Sizes of the groups of texts that tasks compare, with blocks of 10 texts."""
@@ -110,9 +128,9 @@ def test_alignment_equals_a_plain_one():
     for _ in range(300):
         a = [rng.randrange(rng.choice([2, 8, 200])) for _ in range(rng.randint(1, 60))]
         b = [x for x in a if rng.random() < 0.9] + [rng.randrange(9) for _ in range(rng.randint(0, 5))] or [1]
-        assert near.runs_in_order(np.array(a), np.array(b), 100) == plain_common(a, b)
+        assert near.words_in_order(np.array(a), np.array(b), 100) == plain_common(a, b)
         band = rng.randint(0, 6)
-        assert near.runs_in_order(np.array(a), np.array(b), band) <= plain_common(a, b)
+        assert near.words_in_order(np.array(a), np.array(b), band) <= plain_common(a, b)
 
 
 def test_components_of_chains_and_stars(spark):
