@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hoopflow.llm import mixing, near_duplicates, quality_model, quality_rules, tokenizer
 from hoopflow.llm.text import read_table
-from hoopflow.session import new_workspace
+from hoopflow.session import checkpointed, new_workspace
 
 
 def _where_scored(docs: DataFrame, score: Callable[[DataFrame], DataFrame], passes: str) -> DataFrame:
@@ -45,19 +45,40 @@ def pass_quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
-    Rows that repeat an id count as one document; rows without an id stay.
+    Rows that repeat an id count as one document, of which the row with the
+    smallest text stays; rows without an id stay.  Ids alone decide, so that
+    texts are read once more and never sorted.
     """
-    classes = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    first = docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id IS NULL"))
+    classes = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_id"))
+    rows = docs.groupBy(F.col("doc_id").cast("long").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    chosen = checkpointed(classes.join(rows, "_id"))
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
+    kept = docs.join(chosen.where("_rows = 1"), docs["doc_id"] == F.col("_id"), "left_semi").unionByName(docs.where(docs["doc_id"].isNull()))
+    repeated = chosen.where("_rows > 1")
+    if not repeated.isEmpty():
+        same = docs.join(repeated, docs["doc_id"] == F.col("_id")).groupBy("_id").agg(
+            F.min_by(row, F.struct(docs["text"], F.to_json(row))).alias("_row"))
+        kept = kept.unionByName(same.select("_row.*"))
+    return kept
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies"))
-    mixed = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken"]))
-    times = F.explode(F.array_repeat(F.lit(0), copies["copies"].cast("int")))
-    return mixed.select(*[docs[f"`{c}`"] for c in docs.columns], times.alias("_time")).drop("_time")
+    """Repeat or drop documents until each source has its share of the words.
+
+    Rows are told apart by a hash of all their columns, so rows without an id
+    each get their own number of copies; equal rows are repeated as one.
+    """
+    row = F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns])
+    mixed = mixing.mix_sources(docs.select(row.alias("doc_id"), docs["source"], docs["text"]))
+    copies = checkpointed(mixed.groupBy(F.col("doc_id").alias("_hash")).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+                               .where("_copies > 0"))
+    columns = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row")
+    taken = docs.join(copies.where("_rows = 1"), row == F.col("_hash")).select(columns, "_copies")
+    repeated = copies.where("_rows > 1")
+    if not repeated.isEmpty():
+        equal = docs.join(repeated, row == F.col("_hash")).groupBy("_hash", "_copies").agg(F.any_value(columns).alias("_row"))
+        taken = taken.unionByName(equal.select("_row", "_copies"))
+    return taken.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select("_row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
