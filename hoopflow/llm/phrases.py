@@ -41,6 +41,8 @@ CELLS = 1 << 24
 SLICE = 1 << 16
 #: Phrases gathered before they are added to the cells.
 PENDING = 1 << 22
+#: Distinct windows that a task holds before it sends them.
+WAITING = 1 << 20
 
 #: Bytes that end a piece of text, and the bytes of words.
 _MARKS = np.isin(np.arange(256), list(b".,;:!?\x0A\x0B\x0C\x0D"))
@@ -144,29 +146,55 @@ def window_lengths(found: list[np.ndarray], frequent: np.ndarray) -> np.ndarray:
     return lengths
 
 
+def _windows(block: Block, langs: list[str], frequent: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The distinct windows of a block (lang, w1 ... w5, n), and a hash of each."""
+    words, found = phrase_hashes(block, langs)
+    lengths, text_of = window_lengths(found, frequent), words.text_of
+    number = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
+    lang = np.array([number[x] for x in langs], np.int64)[text_of]
+    # Hashes of phrases are odd, those of windows without words even.
+    empty = np.array([2 * zlib.crc32(x.encode()) for x in number], np.uint64)[lang]
+    keys, first, n = np.unique(np.choose(lengths, [empty, *found]), return_index=True, return_counts=True)
+    offsets = np.r_[0, np.cumsum(words.ends - words.starts)]
+    strings = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1,
+                                    [None, pa.py_buffer(offsets), pa.py_buffer(block.data[_WORDS[block.data]])])
+    columns = [strings.take(pa.array(np.minimum(first + k, len(offsets) - 2), mask=lengths[first] <= k)).cast(pa.string())
+               for k in range(MOST_WORDS)]
+    names = pa.array(list(number), pa.string()).take(pa.array(lang[first]))
+    return keys, pa.RecordBatch.from_arrays([names, *columns, pa.array(n)], names=["lang", *COLUMNS, "n"])
+
+
+def _merged(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Windows of several blocks, each once with the sum of its numbers."""
+    rows = pa.concat_batches([rows for _, rows in parts])
+    keys, first, place = np.unique(np.concatenate([keys for keys, _ in parts]), return_index=True, return_inverse=True)
+    n = np.zeros(len(keys), np.int64)
+    np.add.at(n, place, rows.column("n").to_numpy())
+    merged = rows.take(pa.array(first))
+    return keys, merged.set_column(len(COLUMNS) + 1, "n", pa.array(n))
+
+
 def count_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, w1 ... w5, n): the longest windows with their number in a block of texts; shorter ones end in nulls."""
+    """(lang, w1 ... w5, n): the longest windows with their number in a task's texts; shorter ones end in nulls.
+
+    A task adds up its blocks and sends what it has when it holds ``WAITING`` distinct windows.
+    """
     cells = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
         for batch in batches:
             for block, langs in _texts(batch):
-                words, found = phrase_hashes(block, langs)
-                if not len(words.starts):
-                    continue
-                lengths, text_of = window_lengths(found, cells.value), words.text_of
-                number = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
-                lang = np.array([number[x] for x in langs])[text_of]
-                keys = np.choose(lengths, [lang.astype(np.uint64), *found])
-                _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                inside = _WORDS[block.data]
-                offsets = np.r_[0, np.cumsum(words.ends - words.starts)]
-                strings = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1,
-                                                [None, pa.py_buffer(offsets), pa.py_buffer(block.data[inside])])
-                columns = [strings.take(pa.array(np.minimum(first + k, len(offsets) - 2), mask=lengths[first] <= k)).cast(pa.string())
-                           for k in range(MOST_WORDS)]
-                names = pa.array(list(number), pa.string()).take(pa.array(lang[first]))
-                yield pa.RecordBatch.from_arrays([names, *columns, pa.array(n)], names=["lang", *COLUMNS, "n"])
+                parts.append(_windows(block, langs, cells.value))
+                waiting += len(parts[-1][0])
+                if waiting >= 2 * WAITING:
+                    parts = [_merged(parts)]
+                    waiting = len(parts[0][0])
+                    if waiting >= WAITING:
+                        yield parts[0][1]
+                        parts, waiting = [], 0
+        if parts:
+            yield _merged(parts)[1]
 
     return docs.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n long")
 
