@@ -176,12 +176,6 @@ def advance_cursor(cursor: DataFrame, pending: DataFrame, statuses: DataFrame) -
                                  "previous_game_id bigint, last_processed_game_id bigint")
 
 
-def updated_state(state: DataFrame, new_cursor: DataFrame) -> DataFrame:
-    """The cursor table with row id 1 overwritten (created when absent)."""
-    row = new_cursor.select(F.lit(1).cast("int").alias("id"), "last_processed_game_id")
-    return state.where(F.col("id") != 1).select("id", "last_processed_game_id").unionByName(row)
-
-
 def replayed_games(statuses: DataFrame) -> DataFrame:
     """Games with more than one run: runs, successes, first and last run id."""
     return (statuses.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(

@@ -107,36 +107,29 @@ class Workspace:
         rows.select("run_id", "game_id", "status", "finished_at", "error_message") \
             .write.mode("append").parquet(self.ledger_path)
 
-    def write_state(self, state: DataFrame) -> None:
-        # The new state is computed from the old one, so it is checkpointed
-        # before the old files are replaced.
-        checkpointed(state).write.mode("overwrite").parquet(self.state_path)
+    def write_state(self, moved: DataFrame) -> None:
+        """Add the new cursor value.  The greatest value is the cursor, so older rows do no harm,
+        and a stop while writing leaves them in place."""
+        state = moved.select(F.lit(1).cast("int").alias("id"), "last_processed_game_id")
+        checkpointed(state).write.mode("append").parquet(self.state_path)
 
 
 def open_runs(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Ledger rows opening one run per pending game (or one SKIPPED row),
-    appended to the ledger at ``ledger_path`` when given."""
-    t = Tables(spark, tables_dir)
-    ledger = spark.read.parquet(ledger_path) if ledger_path else t.run_ledger
-    rows = extract.open_runs(_pending(t), ledger)
-    if ledger_path:
-        rows = checkpointed(rows)
-        rows.write.mode("append").parquet(ledger_path)
+    """Open one run per pending game (or record one SKIPPED attempt): the rows appended to the ledger
+    at ``ledger_path``, by default a working copy."""
+    ws = Workspace(spark, tables_dir, "open-runs", ledger_path)
+    rows = checkpointed(extract.open_runs(_pending(Tables(spark, tables_dir)), ws.ledger))
+    ws.append_ledger(rows)
     return rows
 
 
 def advance_cursor(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
-    """Move the cursor past the games sent successfully; with ``state_path``
-    the cursor row (id 1) of that table is overwritten or created."""
+    """Move the cursor at ``state_path``, by default a working copy, past the games sent successfully."""
     t = Tables(spark, tables_dir)
-    state = spark.read.parquet(state_path) if state_path else t.extract_state
-    cursor = extract.read_cursor(state)
-    moved = extract.advance_cursor(cursor, extract.pending_games(t.games, cursor),
-                                   extract.run_status(t.run_ledger))
-    if state_path:
-        moved = checkpointed(moved)
-        checkpointed(extract.updated_state(state, moved)) \
-            .write.mode("overwrite").parquet(state_path)
+    ws = Workspace(spark, tables_dir, "advance-cursor", state_path=state_path)
+    cursor = extract.read_cursor(ws.state)
+    moved = extract.advance_cursor(cursor, extract.pending_games(t.games, cursor), extract.run_status(t.run_ledger))
+    ws.write_state(moved)
     return moved
 
 
@@ -239,7 +232,7 @@ def publish_runs(ws: Workspace, t: Tables, now: _dt.datetime, fmt: str = "parque
     shots = t.shots.where(F.col("game_id") > F.lit(extract.scalar(cursor)))
     messages = message_table(shots.limit(0), runs, now) if runs.isEmpty() else send_runs(ws, shots, runs, now, fmt, options)
     moved = extract.advance_cursor(cursor, pending, extract.run_status(ws.ledger))
-    ws.write_state(extract.updated_state(ws.state, moved))
+    ws.write_state(moved)
     return messages
 
 

@@ -133,3 +133,15 @@ def test_consecutive_number_matches_row_number_with_a_hot_group(spark):
     got = consecutive_number(df, ["g"], [F.col("k").asc()], "seq")
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("k")).cast("long"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_opened_runs_and_the_moved_cursor_are_stored(spark, sf01, scratch_dir):
+    t = extract_jobs.Tables(spark, sf01)
+    ws = extract_jobs.Workspace(spark, sf01, "stored", topic_path=f"{scratch_dir}/topic")
+    rows = extract_jobs.open_runs(spark, sf01, ws.ledger_path)
+    assert ws.ledger.exceptAll(t.run_ledger).exceptAll(rows).isEmpty() and ws.ledger.count() == t.run_ledger.count() + rows.count()
+    state = spark.createDataFrame([(1, 4100000001), (2, 7)], "id int, last_processed_game_id bigint")
+    state.write.parquet(f"{scratch_dir}/state")
+    moved = extract_jobs.advance_cursor(spark, sf01, f"{scratch_dir}/state").first()
+    assert moved.last_processed_game_id > moved.previous_game_id == 4100000001
+    assert extract.read_cursor(spark.read.parquet(f"{scratch_dir}/state")).first()[0] == moved.last_processed_game_id
