@@ -108,7 +108,12 @@ def game_stats(shots: DataFrame) -> DataFrame:
         F.count_if(_is("shot_type", TWO)).alias("two_point_attempts"),
         F.max("processing_timestamp").alias("last_updated"),
     )
-    return agg.select(
+    return game_rates(agg)
+
+
+def game_rates(totals: DataFrame) -> DataFrame:
+    """The table's fifteen columns from the ten aggregated ones."""
+    return totals.select(
         "game_id", "run_id", "total_shots", "total_made", "total_points",
         "overall_shooting_percentage", "avg_shot_distance", "unique_players",
         "periods_played", "three_point_attempts", "two_point_attempts",

@@ -171,9 +171,9 @@ def compact_partitions(spark: SparkSession, path: str, partition_cols: list[str]
     # AQE turns these joins into a broadcast only when the measured size
     # of ``targets`` is under the broadcast threshold.
     rows = spark.read.parquet(path)
-    dealt = (rows.join(targets.where("NOT _large").drop("_large"), partition_cols, "left_semi")
-                 .withColumn("_file", F.lit(0).cast("long")))
-    large = rows.join(targets.where("_large").drop("_large"), partition_cols, "left_semi")
+    dealt = (matching_keys(rows, targets.where("NOT _large"), partition_cols, "left_semi")
+             .withColumn("_file", F.lit(0).cast("long")))
+    large = matching_keys(rows, targets.where("_large"), partition_cols, "left_semi")
     if not targets.where("_large").isEmpty():
         others = [F.col(c) for c in rows.columns if c not in partition_cols]
         numbered = consecutive_number(large, partition_cols, [F.xxhash64(*others), *others], "_row")
