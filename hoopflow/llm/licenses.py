@@ -163,11 +163,16 @@ def as_words(block: Block) -> tuple[bytes, np.ndarray, np.ndarray]:
 
 
 def resolve(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Drop detections (rule, start, end) that lie inside one of an earlier, so higher or equal, rank."""
-    kept: list[tuple[int, int, int]] = []
-    for rule, start, end in sorted(found, key=lambda x: (-RULES[x[0]].rank, x[1] - x[2], x)):
-        if not any(a <= start and end <= b for _, a, b in kept):
+    """Drop detections (rule, start, end) that lie inside another of higher or equal rank.
+
+    Going by start, a detection lies inside an earlier one if that reaches as far.
+    """
+    kept, furthest = [], dict.fromkeys({RULES[rule].rank for rule, _, _ in found}, -1)
+    for rule, start, end in sorted(found, key=lambda x: (x[1], -x[2], -RULES[x[0]].rank, x[0])):
+        rank = RULES[rule].rank
+        if all(reached < end for other, reached in furthest.items() if other >= rank):
             kept.append((rule, start, end))
+        furthest[rank] = max(furthest[rank], end)
     return kept
 
 

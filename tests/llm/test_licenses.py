@@ -1,6 +1,8 @@
 """Licence detection against a plain search over words, and on written notices."""
 
+import random
 import re
+import time
 
 import pytest
 
@@ -73,3 +75,21 @@ def test_keywords_occur_in_what_their_rules_match():
 
 def test_empty_table(spark):
     assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_detections_inside_others_go_in_time_in_proportion():
+    def plain(found):
+        kept = []
+        for rule, start, end in sorted(found, key=lambda x: (-licenses.RULES[x[0]].rank, x[1] - x[2], x)):
+            if not any(a <= start and end <= b for _, a, b in kept):
+                kept.append((rule, start, end))
+        return sorted(kept)
+
+    rng = random.Random(2)
+    for _ in range(500):
+        starts = [rng.randrange(30) for _ in range(rng.randint(0, 25))]
+        found = list({(rng.randrange(len(licenses.RULES)), a, a + rng.randint(1, 12)) for a in starts})
+        assert sorted(licenses.resolve(found)) == plain(found)
+    started = time.perf_counter()
+    assert len(licenses.resolve([(0, 10 * i, 10 * i + 5) for i in range(200_000)])) == 200_000
+    assert time.perf_counter() - started < 10
