@@ -8,28 +8,35 @@ RUN = ["game_id", "run_id"]
 
 
 def final_scores(shots: DataFrame) -> DataFrame:
-    """Each game's greatest home and away score; text that isn't 'home-away' is skipped."""
+    """Each game's greatest home and away score; text that isn't 'home-away' is skipped, and so are numbers beyond 64 bits."""
     score = F.col("score_after_shot")
     return (shots.where(score.rlike(r"\A[0-9]+-[0-9]+\z")).groupBy("game_id").agg(
-        F.max(F.split_part(score, F.lit("-"), F.lit(1)).cast("long")).alias("home_points"),
-        F.max(F.split_part(score, F.lit("-"), F.lit(2)).cast("long")).alias("away_points")))
+        F.max(F.split_part(score, F.lit("-"), F.lit(1)).try_cast("long")).alias("home_points"),
+        F.max(F.split_part(score, F.lit("-"), F.lit(2)).try_cast("long")).alias("away_points")))
 
 
-def season_standings(games: DataFrame, shots: DataFrame) -> DataFrame:
-    """Games, wins, losses, ties and points of each team in each season.
+def played_games(games: DataFrame, shots: DataFrame) -> DataFrame:
+    """Games with both teams and a readable score: game_id, season, home, away, home_points, away_points.
 
-    Team names are compared without outer spaces and in upper case.  Games
-    without a readable score or without both teams don't count.
+    Team names are compared without outer spaces and in upper case.
     """
     home, away = (F.upper(F.trim(c)) for c in ("home_team", "away_team"))
-    played = (games.select(F.col("id").alias("game_id"), "season", home.alias("home"), away.alias("away"))
-                   .where("home != '' AND away != ''").join(final_scores(shots), "game_id"))
+    return (games.select(F.col("id").alias("game_id"), "season", home.alias("home"), away.alias("away"))
+                 .where("home != '' AND away != ''").join(final_scores(shots), "game_id"))
+
+
+def team_results(played: DataFrame) -> DataFrame:
+    """Each game as its two teams see it: season, team, opponent, own and other points."""
+    def result(team: str, opponent: str, own: str, other: str) -> Column:
+        return F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"), F.col(own).alias("own"), F.col(other).alias("other"))
 
-    def result(team: str, own: str, other: str) -> Column:
-        return F.struct(F.col(team).alias("team"), F.col(own).alias("own"), F.col(other).alias("other"))
+    both = F.array(result("home", "away", "home_points", "away_points"), result("away", "home", "away_points", "home_points"))
+    return played.select("season", F.inline(both))
 
-    both = F.array(result("home", "home_points", "away_points"), result("away", "away_points", "home_points"))
-    return played.select("season", F.inline(both)).groupBy("season", "team").agg(
+
+def season_standings(games: DataFrame, shots: DataFrame) -> DataFrame:
+    """Games, wins, losses, ties and points of each team in each season, over ``played_games``."""
+    return team_results(played_games(games, shots)).groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("games"), F.count_if(F.col("own") > F.col("other")).alias("wins"),
         F.count_if(F.col("own") < F.col("other")).alias("losses"), F.count_if(F.col("own") == F.col("other")).alias("ties"),
         F.sum("own").alias("points_for"), F.sum("other").alias("points_against"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import scores
+from ..operators import audit, ratings, scores
+from ..operators.silver import to_silver
+from ..schemas import RUN_KEYS, SILVER_COLUMNS
 from ..sources.tables import Tables
-from .common import shots
+from .common import clock, newest_shots, shots
+from .sql_common import REFINED_SQL
 
 
 def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,6 +25,27 @@ def double_entered_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.double_entered_shots(Tables(spark, tables_dir).shots)
 
 
+def season_team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating of every team by season, corrected for the opponents it met."""
+    t = Tables(spark, tables_dir)
+    return ratings.team_ratings(scores.team_results(scores.played_games(t.games, t.shots)))
+
+
+def home_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a home win after every shot of each game's newest run."""
+    t = Tables(spark, tables_dir)
+    refined = newest_shots(spark, tables_dir, ["period", "time", "score_diff_after"])
+    return ratings.win_probability(refined, scores.played_games(t.games, t.shots))
+
+
+def audit_lake_against_source(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Differences between the source's shots and the refined table with every landed run in it."""
+    t = Tables(spark, tables_dir)
+    stored = t.silver_shots.select(*SILVER_COLUMNS).join(t.bronze_lines.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_anti")
+    refined = to_silver(t.bronze_lines, clock(spark, now)).select(*SILVER_COLUMNS).unionByName(stored)
+    return audit.audit_shots(t.shots, refined)
+
+
 SEASON_STANDINGS_SQL = r"""
 WITH score AS (
   SELECT game_id, max(split_part(score_after_shot, '-', 1)::BIGINT) AS h, max(split_part(score_after_shot, '-', 2)::BIGINT) AS a
@@ -52,3 +76,15 @@ DOUBLE_ENTERED_SHOTS_SQL = """
 SELECT id AS shot_id, original_id, game_id FROM (
   SELECT id, game_id, min(id) OVER (PARTITION BY game_id, player_id, result, x, y, shot_type, period, time, score_after_shot,
          score_differential_after_shot, score_differential_before_shot) AS original_id FROM shots) WHERE id > original_id"""
+
+AUDIT_LAKE_AGAINST_SOURCE_SQL = f"""
+WITH {REFINED_SQL},
+lake AS (SELECT * FROM refined UNION ALL
+         SELECT s.* FROM silver_shots s ANTI JOIN bronze_lines b ON s.game_id = b.game_id AND s.run_id = b.run_id),
+newest AS (SELECT * FROM lake QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run_id DESC, processing_timestamp DESC) = 1)
+""" + " UNION ALL ".join(f"""
+SELECT s.id AS event_id, '{a}' AS field, 'changed' AS issue, s.game_id FROM shots s JOIN newest n ON s.id = n.event_id
+WHERE s.{a} IS DISTINCT FROM n.{b}""" for a, b in audit.COMPARED.items()) + """
+UNION ALL SELECT id, NULL, 'missing', game_id FROM shots
+WHERE result IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND game_id IN (SELECT game_id FROM lake) AND id NOT IN (SELECT event_id FROM lake)
+UNION ALL SELECT event_id, NULL, 'extra', game_id FROM newest WHERE event_id NOT IN (SELECT id FROM shots)"""
