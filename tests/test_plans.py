@@ -40,7 +40,7 @@ def test_each_line_is_parsed_once(spark, sf001):
     from hoopflow.plans import messages, quality
     for df in (quality.bronze_corrupt_lines(spark, sf001), quality.cleaning_report(spark, sf001),
                messages.decode_messages(spark, sf001), messages.reconcile_runs(spark, sf001),
-               refine.refine_latest_run(spark, sf001)):
+               refine._newest_refined(spark, sf001, None)[0]):
         assert _plan(df).count("from_json(") == 1
 
 

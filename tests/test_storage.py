@@ -120,3 +120,14 @@ def test_repair_rewrites_only_the_runs_that_need_it(spark, sf01):
     assert 0 < faulty < len(before) and len(before - repaired) == faulty
     refine.repair_refined_table(spark, sf01, path)
     assert files() == repaired
+
+
+def test_refining_the_newest_run_replaces_its_partition_only(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/silver"
+    everything = refine.refine_bronze_runs(spark, sf001, silver_path=path).persist()
+    game, run = refine.newest_run(everything, "lines")
+    stale = everything.where((F.col("game_id") == game) & (F.col("run_id") == run)).withColumn("event_id", -F.col("event_id"))
+    stale.write.mode("append").partitionBy("game_id", "run_id").parquet(path)
+    refine.refine_latest_run(spark, sf001, silver_path=path)
+    stored = read_silver_table(spark, path)
+    assert stored.exceptAll(everything).isEmpty() and everything.exceptAll(stored).isEmpty()
