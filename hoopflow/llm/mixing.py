@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.ranking import consecutive_number
 from ..session import checkpointed
+from ..sources.storage import matching_keys
 from .text import read_table
 
 #: Weights of the sources in the order of their names, over and over.
@@ -31,7 +32,7 @@ MAX_REPEATS = 3.0
 #: Documents that trade in one block.
 BLOCK = 64
 
-_ITEM = "struct<doc_id:{id},size:bigint,source_size:bigint,target:double,whole:bigint,part:double>"
+_ITEM = "struct<doc_id:{id},turn:bigint,size:bigint,source_size:bigint,target:double,whole:bigint,part:double>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -62,7 +63,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
 
 def _chance(a: Column, b: Column, seed: int) -> Column:
     """A number from 0 to 1 that depends on two documents and the seed only."""
-    return F.pmod(F.xxhash64(a["doc_id"], b["doc_id"], F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return F.pmod(F.xxhash64(a["doc_id"], a["turn"], b["doc_id"], b["turn"], F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
 def _trade(state: Column, item: Column, seed: int, item_type: str) -> Column:
@@ -91,6 +92,20 @@ def _trade(state: Column, item: Column, seed: int, item_type: str) -> Column:
                     left.cast(item_type).alias("last"))
 
 
+def _with_turns(sizes: DataFrame) -> DataFrame:
+    """Number the rows of ids that would fill a block alone, so that they spread over many; all others get 0.
+
+    Rows that share id, source and size are alike, so it doesn't matter which of them gets which number.
+    """
+    key = ["source", "doc_id"]
+    crowded = checkpointed(sizes.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK))
+    if crowded.isEmpty():
+        return sizes.withColumn("turn", F.lit(0).cast("long"))
+    many = matching_keys(sizes, crowded, key, "left_semi").withColumn("_tie", F.monotonically_increasing_id())
+    many = consecutive_number(many, key, [F.col("size"), F.col("_tie")], "turn").drop("_tie")
+    return matching_keys(sizes, crowded, key, "left_anti").withColumn("turn", F.lit(0).cast("long")).unionByName(many)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
                 seed: int = 0) -> DataFrame:
     """For each row of ``docs`` (doc_id, source, text): doc_id, size, source_size, target and ``copies``."""
@@ -100,10 +115,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     blocks = F.ceil(F.col("documents") / BLOCK)
     item_type = _ITEM.format(id=sizes.schema["doc_id"].dataType.simpleString())
-    item = F.struct("doc_id", "size", "source_size", "target", F.floor(rate).cast("long").alias("whole"),
+    item = F.struct("doc_id", "turn", "size", "source_size", "target", F.floor(rate).cast("long").alias("whole"),
                     F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("part")).cast(item_type)
-    level = (sizes.join(sources, F.col("source").eqNullSafe(F.col("of")))
-                  .select("source", F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks).alias("block"), item.alias("item")))
+    level = (_with_turns(sizes).join(sources, F.col("source").eqNullSafe(F.col("of")))
+                  .select("source", F.pmod(F.xxhash64("doc_id", "turn", F.lit(seed)), blocks).alias("block"), item.alias("item")))
     most = sources.agg(F.max("documents")).first()[0] or 0
     n_blocks, settled = -(-most // BLOCK), []
     while True:

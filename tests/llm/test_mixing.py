@@ -1,9 +1,11 @@
 """Mixing: targets against a plain computation, words near them, and the same result in every run."""
 
 import random
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopflow.llm import mixing
 
@@ -70,3 +72,19 @@ def test_empty_table_repeated_rows_and_no_python(spark):
     same = mixing.mix_sources(spark.createDataFrame([(1, "a b", None)] * 5 + [(None, "c", "x")], schema))
     assert len(same.collect()) == 6
     assert "Python" not in same._jdf.queryExecution().toString()
+
+
+def test_many_rows_without_an_id_or_sharing_one(spark):
+    """100,000 such rows mix in blocks like any others, and reruns agree."""
+    def rows(partitions):
+        docs = spark.range(0, 100_000, 1, partitions).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 5).cast("int")).alias("text"),
+            F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
+        return mixing.mix_sources(docs).groupBy("source_size", "target", "doc_id", "size", "copies").count()
+
+    started = time.perf_counter()
+    first = sorted(map(str, rows(5).collect()))
+    assert time.perf_counter() - started < 120
+    assert first == sorted(map(str, rows(8).collect()))
+    taken = rows(5).groupBy("source_size").agg(F.sum(F.col("size") * F.col("copies") * F.col("count")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 2 for r in taken.collect())
