@@ -113,6 +113,10 @@ class Block:
             edges = np.r_[0, edges]
         return Spans(edges[::2], edges[1::2], self.bounds)
 
+    def characters(self) -> np.ndarray:
+        """Where each character begins, and the end of the block."""
+        return np.r_[np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data)]
+
     def lines(self) -> Spans:
         ends = np.flatnonzero(self.data == 10)
         starts = np.r_[0, ends[:-1] + 1] if len(ends) else ends

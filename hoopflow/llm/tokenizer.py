@@ -1,9 +1,11 @@
 """Encode whole texts into SentencePiece ids and decode them again.
 
-A block's distinct stretches are segmented together: stretches of equal length
-advance byte by byte in one numpy array.  At each place the hashes of all
-substrings that end there are looked up among the sorted hashes of the pieces,
-and the best-scoring one is kept as a back pointer.
+A block's distinct stretches are segmented together: stretches of equal or
+similar length advance byte by byte in one numpy array.  The hashes of all
+substrings that end at a place are looked up among the sorted hashes of the
+pieces, and the best-scoring one is kept as a back pointer.  Text without spaces
+is also cut between characters that no piece holds side by side, so its cost
+grows with its length as that of other text does.
 
 Characters without a piece become byte pieces, and so does the tokenizer's own
 space mark where a text holds it; decoding therefore restores every text
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructType
 
 from .pieces import SPACE_MARK, Vocabulary, load_vocabulary, spaced, stretches
-from .text import Block, map_texts, read_table
+from .text import Block, Spans, map_texts, read_table
 
 #: Bits of a piece's hash that the first, cheap membership test reads.
 _FILTER_BITS = 20
 #: Distinct stretches that a task keeps segmented, some 60 MB.
 REMEMBERED = 1_000_000
+#: Substrings looked up at once, where fewer than that end at one place of all stretches.
+_LOOKUPS = 500_000
+#: Stretches advance together if the longest is at most so many times as long as the shortest.
+_SIMILAR = 1.25
 _CHARACTER_BYTES = np.array([1] * 128 + [0] * 64 + [2] * 32 + [3] * 16 + [4] * 16)
 
 
@@ -38,11 +44,13 @@ class PieceTable:
         keys = texts.hashes(texts.bounds[:-1], texts.bounds[1:] - 1)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], vocabulary.ids[usable][order]
-        self.scores = vocabulary.scores[usable][order]
+        self.scores = np.append(vocabulary.scores[usable][order], -np.inf)  # index -1: no such piece
         self.longest = max(map(len, vocabulary.pieces))
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
         self.byte_ids, self.unknown_score = vocabulary.byte_ids, vocabulary.unknown_score
+        at = texts.characters()
+        self.neighbours = np.unique(texts.hashes(at[:-2], at[2:]))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Index of the piece with each hash, or -1."""
@@ -53,33 +61,52 @@ class PieceTable:
         return found
 
 
-def segment(block: Block, starts: np.ndarray, length: int, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of stretches of one length, one row each filled from the right, and how many each has."""
-    n = len(starts)
-    best = np.full((n, length + 1), -np.inf)
-    best[:, 0] = 0
-    step, piece = np.ones((n, length + 1), np.int32), np.zeros((n, length + 1), np.int32)
-    rows = np.arange(n)
-    for end in range(1, length + 1):
-        sizes = np.arange(min(end, table.longest), 0, -1)  # longest first: argmax keeps it in a tie
-        begin = starts[:, None] + end - sizes
-        index = table.find(block.hashes(begin, starts[:, None] + end))
-        score = np.where(index >= 0, table.scores[index], -np.inf)
-        short = sizes <= 4
-        lone = (index[:, short] < 0) & (_CHARACTER_BYTES[block.data[begin[:, short]]] == sizes[short])
-        score[:, short] = np.where(lone, table.unknown_score, score[:, short])
-        score += best[:, end - sizes]
-        choice = score.argmax(axis=1)
-        best[:, end] = score[rows, choice]
-        index = index[rows, choice]
+def cut_apart(block: Block, spans: Spans, table: PieceTable) -> Spans:
+    """Cut ``spans`` between neighbouring characters, one of them not ASCII, that no piece holds side by side."""
+    at = block.characters()
+    inner = 1 + np.flatnonzero((block.data[at[1:-1]] > 127) | (block.data[at[:-2]] > 127))
+    pairs = block.hashes(at[inner - 1], at[inner + 1])
+    place = np.minimum(np.searchsorted(table.neighbours, pairs), len(table.neighbours) - 1)
+    cuts = at[inner[table.neighbours[place] != pairs]]
+    # Line breaks that close a text belong to no span.
+    cuts = cuts[~np.isin(cuts, block.bounds[1:] - 1) & ~np.isin(cuts, spans.starts)]
+    return Spans(np.sort(np.r_[spans.starts, cuts]), np.sort(np.r_[spans.ends, cuts]), block.bounds)
+
+
+def segment(block: Block, starts: np.ndarray, lengths: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of stretches of similar length, one row each filled from the right, and how many each has.
+
+    A shorter stretch runs on into the text behind it; its ids are read from its own end.
+    """
+    n, width = len(starts), int(lengths.max())
+    reach = min(table.longest, width)
+    best = np.full((n, reach + width + 1), -np.inf)  # column reach + i: the best score of the first i bytes
+    best[:, reach] = 0
+    step, piece = np.ones((n, width + 1), np.int32), np.zeros((n, width + 1), np.int32)
+    rows, places = np.arange(n), max(1, _LOOKUPS // (n * reach))
+    for first in range(1, width + 1, places):
+        ends = np.arange(first, min(first + places, width + 1))
+        sizes = np.arange(min(int(ends[-1]), reach), 0, -1)  # longest first: argmax keeps it in a tie
+        stop = np.minimum(starts[:, None, None] + ends[:, None], len(block.data))
+        begin = np.maximum(stop - sizes, 0)
+        index = table.find(block.hashes(begin, stop))
+        score = table.scores[index]
+        lone = (index[..., -4:] < 0) & (_CHARACTER_BYTES[block.data[begin[..., -4:]]] == sizes[-4:])
+        score[..., -4:][lone] = table.unknown_score
+        choice = np.zeros((n, len(ends)), int)
+        for k, end in enumerate((ends + reach).tolist()):
+            total = score[:, k] + best[:, end - len(sizes):end]
+            choice[:, k] = chosen = total.argmax(axis=1)
+            best[:, end] = total[rows, chosen]
+        index = np.take_along_axis(index, choice[..., None], axis=2)[..., 0]
         # An uncovered character is left one byte at a time, as is every place inside a character.
-        known = (index >= 0) & np.isfinite(best[:, end])
-        step[:, end] = np.where(known, sizes[choice], 1)
-        piece[:, end] = np.where(known, table.ids[index], table.byte_ids[block.data[starts + end - 1]])
-    ids, count, place = np.zeros((n, length), np.int32), np.zeros(n, int), np.full(n, length)
+        known = (index >= 0) & np.isfinite(best[:, ends + reach])
+        step[:, ends] = np.where(known, sizes[choice], 1)
+        piece[:, ends] = np.where(known, table.ids[index], table.byte_ids[block.data[stop[..., 0] - 1]])
+    ids, count, place = np.zeros((n, width), np.int32), np.zeros(n, int), lengths.copy()
     while len(rows):
         count[rows] += 1
-        ids[rows, length - count[rows]] = piece[rows, place[rows]]
+        ids[rows, width - count[rows]] = piece[rows, place[rows]]
         place[rows] -= step[rows, place[rows]]
         rows = rows[place[rows] > 0]
     return ids, count
@@ -105,12 +132,13 @@ class Encoder:
     def learn(self, block: Block, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Segment new stretches and add them to the sorted store."""
         sizes, offsets, parts, total = np.zeros(len(keys), int), np.zeros(len(keys), int), [self.ids], len(self.ids)
-        for length in np.unique(lengths):
-            group = np.flatnonzero(lengths == length)
+        kinds = np.floor(np.log(lengths) / np.log(_SIMILAR))
+        for kind in np.unique(kinds):
+            group = np.flatnonzero(kinds == kind)
             # Rows at once are limited so that the working arrays stay small for long stretches.
-            for part in np.array_split(group, 1 + len(group) * int(length) // 1_000_000):
-                ids, count = segment(block, starts[part], int(length), self.table)
-                parts.append(ids[np.arange(length) >= length - count[:, None]])
+            for part in np.array_split(group, min(len(group), 1 + int(lengths[group].sum()) // 1_000_000)):
+                ids, count = segment(block, starts[part], lengths[part], self.table)
+                parts.append(ids[np.arange(ids.shape[1]) >= ids.shape[1] - count[:, None]])
                 sizes[part], offsets[part] = count, total + np.cumsum(count) - count
                 total += count.sum()
         self.ids = np.concatenate(parts)
@@ -120,7 +148,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         block = Block(spaced(texts))
-        spans = stretches(block, self.separate)
+        spans = cut_apart(block, stretches(block, self.separate), self.table)
         keys, first, which = np.unique(block.hashes(spans.starts, spans.ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > REMEMBERED:
             self.forget()

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -88,3 +89,54 @@ def test_empty_table_and_unknown_ids(spark, vocabulary):
     assert token_counts.count_tokens(docs, vocabulary).collect() == []
     ids = spark.createDataFrame([(1, [99999999, -1]), (2, None)], "id long, token_ids array<int>")
     assert [r.decoded for r in tokenizer.decode(ids, vocabulary).collect()] == ["", ""]
+
+
+@pytest.fixture(scope="module")
+def chinese():
+    """A made-up vocabulary of single Chinese characters and of words of two and three."""
+    rng = random.Random(1)
+    characters = [chr(0x4E00 + i) for i in range(300)]
+    words = sorted({*characters, *("".join(rng.choices(characters, k=rng.choice([2, 3]))) for _ in range(3000))})
+    scores = np.array([pieces.zipf_score(rng.randrange(4000)) for _ in words])
+    return pieces.Vocabulary([w.encode() for w in words], np.arange(256, 256 + len(words), dtype=np.int32), scores,
+                             np.arange(256, dtype=np.int32))
+
+
+def plain_ids(text, vocabulary):
+    """The best segmentation, one character after the other."""
+    known = {p.decode(): (s, [int(i)]) for p, s, i in zip(vocabulary.pieces, vocabulary.scores, vocabulary.ids)}
+    best = [(0.0, 0, [])]
+    for end in range(1, len(text) + 1):
+        options = []
+        for size in (3, 2, 1):
+            lone = (vocabulary.unknown_score, vocabulary.byte_ids[list(text[end - 1].encode())].tolist()) if size == 1 else None
+            score, ids = known.get(text[end - size:end], lone) or (None, None) if size <= end else (None, None)
+            if score is not None:
+                options.append((best[end - size][0] + score, size, ids))
+        best.append(max(options, key=lambda o: o[:2]))
+    out, end = [], len(text)
+    while end:
+        out.append(best[end][2])
+        end -= best[end][1]
+    return [i for ids in reversed(out) for i in ids]
+
+
+def test_text_without_spaces_equals_a_plain_segmentation(chinese):
+    rng = random.Random(2)
+    words = [p.decode() for p in chinese.pieces] + ["é", "x", "。", "😀"]
+    texts = ["".join(rng.choices(words, k=rng.randint(1, 150))) for _ in range(200)]
+    found = tokenizer.Encoder(chinese).encode(pa.array(texts, pa.large_string())).to_pylist()
+    assert found == [plain_ids(" " + t, chinese) for t in texts]
+
+
+def test_an_unbroken_megabyte(vocabulary, library, chinese):
+    rng = random.Random(4)
+    words = [p.decode() for p in chinese.pieces]
+    long = "".join(rng.choices(words, k=150_000))
+    assert len(long.encode()) > 1_000_000
+    assert tokenizer.Encoder(chinese).encode(pa.array([long], pa.large_string())).to_pylist() == [plain_ids(" " + long, chinese)]
+    # The library adds scores in single precision, which only decides rightly on shorter texts.
+    letters = ["".join(rng.choices("etaoinshr", k=k)) for k in (3000, 1_000_000)]
+    short, long = tokenizer.Encoder(vocabulary).encode(pa.array(letters, pa.large_string())).to_pylist()
+    assert short == library.encode(letters[0])
+    assert [len(long)] == token_counts.PieceCounter(vocabulary).count(Block(pa.array(letters[1:], pa.large_string()))).tolist()
