@@ -13,7 +13,9 @@ the first of them only, so tasks add up links instead of listing pairs.  Equal
 vectors are compared once.  Large cells are dealt out in blocks.
 
 Vectors that are null, empty or zero, or hold null or non-finite numbers, link
-with nothing, and vectors of different lengths never link.
+with nothing, and vectors of different lengths never link.  Every row is a
+vector of its own, also where ids repeat or are missing.  A component is named
+after its smallest id; one without any id has none.
 """
 
 from __future__ import annotations
@@ -183,9 +185,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     usable = F.coalesce(F.forall(number, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) &
                         F.exists(number, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", usable.alias("usable"))
-    same = rows.where("usable AND vec_id IS NOT NULL").groupBy("embedding").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    same = checkpointed(same.select("id", "copies", "embedding"))
+    same = rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    # Ids may repeat, so different vectors get numbers of their own, which the checkpoint keeps.
+    same = checkpointed(same.select(F.monotonically_increasing_id().alias("id"), "least", "copies", "embedding"))
     entries = same.select("id", "embedding").mapInArrow(_cell_rows, "cell long, id long, lives boolean")
     in_cell = Window.partitionBy("cell")
     met = entries.select("*", F.count(F.lit(1)).over(in_cell).alias("n"), F.count_if("lives").over(in_cell).alias("living"))
@@ -199,13 +201,16 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     met = met.select("cell", "block", "id", "lives",
                      (F.col("lives") & (F.floor(F.col("block") / F.col("blocks")) == F.col("own"))).alias("host"),
                      (F.col("block") % F.col("blocks") == F.col("own")).alias("guest"))
-    cells_of = met.join(same, "id").repartition("cell", "block").sortWithinPartitions("cell", "block")
+    cells_of = met.join(same.drop("least"), "id").repartition("cell", "block").sortWithinPartitions("cell", "block")
     links = checkpointed(cells_of.mapInArrow(_links, "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
-    groups = same.join(counts, "id", "left").join(connected_components(links.select("a", "b")), "id", "left").select(
+    members = same.select("id", "least").join(connected_components(links.select("a", "b")), "id")
+    names = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = members.join(names, "component").select("id", "component_id")
+    groups = same.join(counts, "id", "left").join(named, "id", "left").select(
         F.col("embedding").alias("vector"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
-    key = F.when(F.col("usable") & F.col("vec_id").isNotNull(), F.col("embedding"))
+        F.coalesce("component_id", "least").alias("component_id"))
+    key = F.when(F.col("usable"), F.col("embedding"))
     return (rows.withColumn("key", key).join(groups, F.col("key") == F.col("vector"), "left")
                 .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                         F.coalesce("component_id", "vec_id").alias("component_id")))

@@ -52,5 +52,16 @@ def test_recall_at_the_limit(spark):
     assert sum(r.n_links for r in found) >= 0.9 * len(vectors)
 
 
+def test_repeated_and_missing_ids(spark):
+    near_one, apart = [[1.0, 0.0, 0.01 * k] for k in range(3)], [0.0, 1.0, 0.0]
+    rows = [(1, near_one[0]), (1, near_one[1]), (7, near_one[2]), (1, apart), (None, apart), (None, [0.0, 0.0, 1.0]), (None, None),
+            (9, [0.0, 0.0, -1.0]), (9, [0.0, 0.0, -1.0]), (None, near_one[2])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = sorted(similar.link_vectors(frame).collect(), key=str)
+    expected = [(1, 3, 1), (1, 3, 1), (7, 3, 1), (None, 3, 1), (1, 1, 1), (None, 1, 1), (None, 0, None), (None, 0, None),
+                (9, 1, 9), (9, 1, 9)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
     assert similar.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
