@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators.ranking import consecutive_number
 from ..session import checkpointed
@@ -63,6 +63,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _hadoop_path_exists(spark, path)
 
 
+#: Runs that a filter names one by one; more are given as a range.
+LISTED_RUNS = 1000
+
 #: Folder value that Spark writes for a NULL partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -97,10 +100,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
             scope = df.select(*scope_cols).distinct()
         existing = spark.read.schema(df.schema).parquet(path).select(*partition_cols)
         if "run_id" in scope_cols:
-            # The run ids being replaced are per-write metadata; as a literal
-            # IN filter they prune the listing to those runs' folders.
-            run_ids = [r[0] for r in scope.select("run_id").distinct().collect()]
-            existing = existing.where(F.col("run_id").isin(run_ids) | F.col("run_id").isNull())
+            existing = existing.where(near_runs(scope) | F.col("run_id").isNull())
         existing = matching_keys(existing, scope, scope_cols, "left_semi").distinct()
         # Only leaf keys cross to the driver, and only those about to be cleared.
         stale = [tuple(r) for r in matching_keys(existing, df, partition_cols, "left_anti").collect()]
@@ -113,15 +113,22 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
             empty.write.mode("overwrite").parquet(leaf_path(path, partition_cols, values))
 
 
-def only_runs(table: DataFrame, runs: DataFrame, keys: list[str] = ("game_id", "run_id")) -> DataFrame:
-    """Rows of a run-partitioned table belonging to ``runs``.
+def near_runs(runs: DataFrame) -> Column:
+    """A condition on ``run_id`` that holds for all of ``runs`` and lets a scan skip most other folders.
 
-    The run ids (per-write metadata) become a literal IN filter, so the scan
-    lists and reads only those runs' folders; the semi join then matches the
-    full key.
+    Up to ``LISTED_RUNS`` ids are named exactly.  Of more runs only the
+    smallest and largest id reach Spark's driver, and other runs between them
+    pass too, so callers match the rows with ``runs`` afterwards.
     """
-    run_ids = [r[0] for r in runs.select("run_id").distinct().collect()]
-    return table.where(F.col("run_id").isin(run_ids)).join(runs.select(*keys).distinct(), list(keys), "left_semi")
+    ids = [r[0] for r in runs.select("run_id").distinct().limit(LISTED_RUNS + 1).collect()]
+    if len(ids) <= LISTED_RUNS:
+        return F.col("run_id").isin(ids)
+    return F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+
+
+def only_runs(table: DataFrame, runs: DataFrame, keys: list[str] = ("game_id", "run_id")) -> DataFrame:
+    """Rows of a run-partitioned table belonging to ``runs``, read from few other folders."""
+    return table.where(near_runs(runs)).join(runs.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str],

@@ -5,12 +5,14 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoopflow.operators.silver import runs_to_repair
 from hoopflow.plans import refine
 from hoopflow.plans.common import read_silver_table, working_silver_table
 from hoopflow.schemas import RUN_KEYS, SILVER_COLUMNS
+from hoopflow.sources import storage
 from hoopflow.sources.storage import (append_partitions, compact_partitions, partition_files, replace_partitions,
                                       write_partitioned)
 from hoopflow.sources.tables import Tables
@@ -31,6 +33,32 @@ def test_replace_is_idempotent_and_local(spark, sf001, scratch_dir):
     assert _rows(read_silver_table(spark, path)) == before
 
 
+@pytest.mark.parametrize("listed", [1000, 1])
+def test_only_runs_with_listed_ids_and_with_a_range(spark, monkeypatch, listed):
+    monkeypatch.setattr(storage, "LISTED_RUNS", listed)
+    table = spark.createDataFrame([(g, r) for r in (1, 2, 3, 4, 5, None) for g in (1, 2)], "game_id long, run_id long")
+    runs = spark.createDataFrame([(1, 2), (1, 2), (2, 4), (1, None)], "game_id long, run_id long")
+    assert _rows(storage.only_runs(table, runs)) == [(1, 2), (2, 4)]
+    assert _rows(storage.only_runs(table, runs, ["run_id"]).select("game_id", "run_id")) == [(1, 2), (1, 4), (2, 2), (2, 4)]
+    assert _rows(storage.only_runs(table, runs.limit(0))) == []
+
+
+@pytest.mark.parametrize("listed", [1000, 1])
+def test_replacing_many_runs_keeps_those_between(spark, sf001, scratch_dir, monkeypatch, listed):
+    monkeypatch.setattr(storage, "LISTED_RUNS", listed)
+    silver = Tables(spark, sf001).silver_shots.select("game_id", "run_id", "event_id", "x")
+    path = f"{scratch_dir}/silver"
+    write_partitioned(silver, path, RUN_KEYS)
+    ids = sorted(r[0] for r in silver.select("run_id").distinct().collect())
+    first, gone, last = ids[0], ids[len(ids) // 2], ids[-1]
+    scope = silver.where(F.col("run_id").isin(first, gone, last)).select(*RUN_KEYS).distinct()
+    rerun = silver.where(F.col("run_id").isin(first, last)).withColumn("x", F.lit(1.0))
+    replace_partitions(rerun, path, RUN_KEYS, scope=scope)
+    expected = silver.where(~F.col("run_id").isin(first, gone, last)).unionByName(rerun)
+    stored = spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in silver.dtypes])
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
 def test_rerun_that_loses_a_player_or_is_empty(spark, sf001, scratch_dir):
     chart = Tables(spark, sf001).silver_shots.select("game_id", "run_id", "player_id", "event_id", "x")
     path = f"{scratch_dir}/chart"
