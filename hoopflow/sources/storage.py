@@ -84,13 +84,14 @@ def matching_keys(rows: DataFrame, keys: DataFrame, cols: list[str], how: str) -
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        scope: DataFrame | None = None, scope_cols: list[str] | None = None,
-                       rows_per_file: int | None = None) -> None:
+                       rows_per_file: int | None = None, source: str = "parquet", **options: str) -> None:
     """Make ``path`` hold exactly ``df``'s rows for every run in ``scope``.
 
     ``scope`` lists the (``scope_cols``) keys being replaced, by default the
     keys present in ``df``.  Leaf partitions of those keys that the new rows
     no longer reach (an empty rerun, a player gone from a rerun) are cleared;
-    all other partitions keep their files untouched.
+    all other partitions keep their files untouched.  ``source`` and
+    ``options`` name another file format than Parquet.
     """
     spark = df.sparkSession
     scope_cols = scope_cols or partition_cols
@@ -98,7 +99,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     if table_exists(spark, path):
         if scope is None:
             scope = df.select(*scope_cols).distinct()
-        existing = spark.read.schema(df.schema).parquet(path).select(*partition_cols)
+        existing = spark.read.schema(df.schema).format(source).options(**options).load(path).select(*partition_cols)
         if "run_id" in scope_cols:
             existing = existing.where(near_runs(scope) | F.col("run_id").isNull())
         existing = matching_keys(existing, scope, scope_cols, "left_semi").distinct()
@@ -106,11 +107,11 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
         stale = [tuple(r) for r in matching_keys(existing, df, partition_cols, "left_anti").collect()]
     (rebalanced(df, partition_cols, rows_per_file).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+       .partitionBy(*partition_cols).format(source).options(**options).save(path))
     if stale:
         empty = df.limit(0).drop(*partition_cols)
         for values in stale:
-            empty.write.mode("overwrite").parquet(leaf_path(path, partition_cols, values))
+            empty.write.mode("overwrite").format(source).options(**options).save(leaf_path(path, partition_cols, values))
 
 
 def near_runs(runs: DataFrame) -> Column:
