@@ -159,3 +159,27 @@ def test_refining_the_newest_run_replaces_its_partition_only(spark, sf001, scrat
     refine.refine_latest_run(spark, sf001, silver_path=path)
     stored = read_silver_table(spark, path)
     assert stored.exceptAll(everything).isEmpty() and everything.exceptAll(stored).isEmpty()
+
+
+def test_folders_of_one_run_are_written_by_one_task(spark):
+    # Made-up shots: 20 runs with 12 players each, one run far larger than the rest.
+    rows = spark.range(2400).select(
+        F.lit(1).cast("long").alias("game_id"), (F.col("id") % 20).alias("run_id"), (F.col("id") % 240).alias("player_id"), "id")
+    rows = rows.unionByName(rows.where("run_id = 3").withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(20)))))
+    keys = [*RUN_KEYS, "player_id"]
+    dealt = storage.rebalanced(rows, keys, rows_per_file=300).select("*", F.spark_partition_id().alias("task"))
+    tasks = {r.run_id: r.tasks for r in dealt.groupBy("run_id").agg(F.count_distinct("task").alias("tasks")).collect()}
+    assert tasks.pop(3) > 1 and set(tasks.values()) == {1}
+    assert dealt.groupBy(*keys).agg(F.count_distinct("task").alias("n")).agg(F.max("n")).first()[0] == 1
+    assert dealt.drop("task").exceptAll(rows).isEmpty() and dealt.count() == rows.count()
+
+
+def test_many_leftover_folders_are_emptied_and_others_kept(spark, scratch_dir):
+    path, keys = f"{scratch_dir}/chart", [*RUN_KEYS, "player_id"]
+    rows = spark.range(60).select(F.lit(1).alias("game_id"), (F.col("id") % 2).alias("run_id"), F.col("id").alias("player_id"), "id")
+    replace_partitions(rows, path, keys)
+    assert len(glob.glob(f"{path}/*/*/*/*.parquet")) == 60
+    scope = rows.where("run_id = 1").select(*RUN_KEYS).distinct()
+    replace_partitions(rows.where("id = 1"), path, keys, scope=scope, scope_cols=RUN_KEYS)
+    left = {r.id for r in spark.read.parquet(path).collect()}
+    assert left == {1, *range(0, 60, 2)}
