@@ -183,3 +183,12 @@ def test_many_leftover_folders_are_emptied_and_others_kept(spark, scratch_dir):
     replace_partitions(rows.where("id = 1"), path, keys, scope=scope, scope_cols=RUN_KEYS)
     left = {r.id for r in spark.read.parquet(path).collect()}
     assert left == {1, *range(0, 60, 2)}
+
+
+def test_rows_summed_up_per_run_are_written_by_several_tasks(spark, scratch_dir):
+    runs = spark.range(400).selectExpr("id % 40 AS game_id", "id % 40 AS run_id", "id AS player_id").groupBy(*RUN_KEYS).agg(
+        F.count("*").alias("shots"), F.count_distinct("player_id").alias("players"))
+    replace_partitions(runs, f"{scratch_dir}/stats", RUN_KEYS)
+    files = glob.glob(f"{scratch_dir}/stats/*/*/part-*")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
