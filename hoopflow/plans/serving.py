@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..operators import gold, serving
+from ..sources.storage import reader
 from ..sources.tables import Tables
 from .common import BOX_SCORE_COLUMNS, CHART_COLUMNS, shots
 from .sql_common import DISTINCT_SHOTS_SQL
@@ -21,7 +22,7 @@ def run_page(spark: SparkSession, gold_root: str, run_id: int | None = None) ->
     column, so only that run's files are read.
     """
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(f"{gold_root.rstrip('/')}/{name}")
+        return reader(spark).parquet(f"{gold_root.rstrip('/')}/{name}")
 
     if run_id is None:
         run_id = table("game_stats").agg(F.max("run_id")).first()[0]

@@ -192,3 +192,13 @@ def test_rows_summed_up_per_run_are_written_by_several_tasks(spark, scratch_dir)
     files = glob.glob(f"{scratch_dir}/stats/*/*/part-*")
     assert len(files) == 40
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_listing_many_folders_takes_few_tasks(spark, scratch_dir):
+    write_partitioned(spark.range(400).selectExpr("id AS game_id", "id AS run_id", "id AS x"), f"{scratch_dir}/t", RUN_KEYS)
+    spark.sparkContext.setJobGroup("listing", "made for this test")
+    storage.read_partitioned(spark, f"{scratch_dir}/t", merge_schema=False)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(status.getStageInfo(s).numTasks for s in stages) <= 64
