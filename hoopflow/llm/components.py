@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..session import checkpointed
 
@@ -13,8 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round points all larger neighbours of an id at the smallest one, then
     all smaller ones too, until each component is a star around its smallest
     id.  The number of rounds grows with the logarithm of the longest chain.
+    Ids often come with several links into one component.  Before the first
+    round, each keeps the one to its smallest neighbour, which takes over the others.
     """
-    stars = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = stars.withColumn("low", F.min("b").over(Window.partitionBy("a")))
+    stars = stars.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
+    stars = checkpointed(stars.select("x.*").where("a != b").distinct())
     before = None
     while True:
         both = stars.union(stars.select("b", "a"))

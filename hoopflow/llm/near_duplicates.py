@@ -132,43 +132,56 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     return shared >= least * (total - shared)
 
 
-def link_texts(ids: list[int], groups: list[int], texts: pa.Array) -> list[tuple[int, int]]:
-    """Links between similar texts of different groups, each of which joins two groups that no earlier one did."""
+def link_texts(groups: list[int], texts: pa.Array) -> list[tuple[int, int]]:
+    """Groups joined by similar texts: each group with the smallest one that it is joined with, itself left out."""
     block = Block(texts)
     words = block.words()
     hashes = block.hashes(words.starts, words.ends)
     runs, bounds = word_runs(block, words, hashes)
     counts = np.diff(bounds)
-    text = np.repeat(np.arange(len(ids)), counts)
+    text = np.repeat(np.arange(len(texts)), counts)
     labelled = by_occurrence(runs, text)
     order = np.argsort(labelled, kind="stable")
     keys, holders = labelled[order], text[order]
     low, high = np.searchsorted(keys, labelled), np.searchsorted(keys, labelled, side="right")
-    group = np.unique(groups, return_inverse=True)[1]
-    n_words, own = words.counts, np.split(hashes, words.bounds[1:-1])
-    links = []
-    for i in range(1, len(ids)):
+    names, start, group = np.unique(groups, return_index=True, return_inverse=True)
+    n_words, own, word_text = words.counts, np.split(hashes, words.bounds[1:-1]), words.text_of
+    labels = np.unique(by_occurrence(hashes, word_text), return_inverse=True)[1]
+    mine = np.zeros(len(labels), bool)
+    for i in range(1, len(texts)):
         if not (group[:i] != group[i]).any():
             continue
         # Runs shared with each earlier text, in any order.
         a, n = low[bounds[i]:bounds[i + 1]], (high - low)[bounds[i]:bounds[i + 1]]
         at = np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
-        shared = np.bincount(holders[at], minlength=len(ids))[:i]
+        shared = np.bincount(holders[at], minlength=len(texts))[:i]
         likely = np.flatnonzero((shared >= RUN_SHARE * (counts[i] + counts[:i] - shared)) & (shared > 0) &
-                                (np.minimum(n_words[i], n_words[:i]) >= SIMILARITY * np.maximum(n_words[i], n_words[:i])))
-        for j in likely[np.argsort(-shared[likely], kind="stable")].tolist():
+                                (np.minimum(n_words[i], n_words[:i]) >= SIMILARITY * np.maximum(n_words[i], n_words[:i])) &
+                                (group[:i] != group[i]))
+        if not len(likely):
+            continue
+        # Words shared in any order are at least those shared in the same order, and far cheaper to count.
+        before, after = words.bounds[i], words.bounds[i + 1]
+        mine[labels[before:after]] = True
+        common = np.bincount(word_text[:before][mine[labels[:before]]], minlength=i)[likely]
+        mine[labels[before:after]] = False
+        near = common >= SIMILARITY * (n_words[i] + n_words[likely] - common)
+        likely, common = likely[near], common[near]
+        for j in likely[np.argsort(-common, kind="stable")].tolist():
             if group[i] != group[j] and similar(own[i], own[j]):
-                links.append((ids[i], ids[j]))
                 group[group == group[i]] = group[j]
-    return links
+    joined = group[start]
+    least = np.full(len(names), len(names))
+    np.minimum.at(least, joined, np.arange(len(names)))
+    return [(a, b) for a, b in zip(names.tolist(), names[least[joined]].tolist()) if a != b]
 
 
 def _compare(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) found among the texts of each (bucket, block) of ``members`` (bucket, block, id, part_of)."""
+    """Links (a, b) between the parts whose texts meet in a (bucket, block) of ``members`` (bucket, block, id, part_of)."""
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         strings = table["text"].cast(pa.large_string()).combine_chunks()
-        found = link_texts(table["id"].to_pylist(), table["part_of"].to_pylist(), strings)
+        found = link_texts(table["part_of"].to_pylist(), strings)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return members.join(texts, "id").groupBy("bucket", "block").applyInArrow(link, "a long, b long")
@@ -225,17 +238,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("id", "bucket"), F.col("blocks"))
     links = checkpointed(_compare(members.select("bucket", block.alias("block"), "id", F.col("id").alias("part_of")), texts))
 
-    split = members.where("blocks > 1")
-    if not split.isEmpty():
-        found = connected_components(links)
-        split = split.join(found, "id", "left").withColumn("part_of", F.coalesce("component", "id")).drop("component")
-        links = links.union(_compare(_pairs_of_blocks(split), texts))
-
     # Texts that share a doc_id belong together as well.
     classes = sketches.join(distinct.select("digest", "id"), "digest").select("doc_id", "id")
     links = links.union(classes.where("doc_id != id").join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"))
-    classes = classes.join(connected_components(links), "id", "left")
-    return classes.groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("class_id"))
+    found = connected_components(links)
+    classes = classes.join(found, "id", "left").select("doc_id", F.coalesce("component", "id").alias("part_of"))
+
+    split = members.where("blocks > 1")
+    if not split.isEmpty():
+        split = split.join(found, "id", "left").withColumn("part_of", F.coalesce("component", "id")).drop("component")
+        joined = connected_components(_compare(_pairs_of_blocks(split), texts)).withColumnRenamed("id", "part_of")
+        classes = classes.join(joined, "part_of", "left").select("doc_id", F.coalesce("component", "part_of").alias("part_of"))
+    return classes.groupBy("doc_id").agg(F.min("part_of").alias("class_id"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hoopflow.llm import near_duplicates as near
@@ -115,6 +116,17 @@ def test_a_shared_passage_fills_no_task(spark, met):
     assert 0 < max(met) < 40
 
 
+def test_texts_with_too_few_common_words_are_not_aligned(monkeypatch):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    passage = rng.choices(words, k=140)
+    texts = [" ".join(passage + rng.choices(words, k=60)) for _ in range(50)]
+    aligned, similar = [], near.similar
+    monkeypatch.setattr(near, "similar", lambda a, b: aligned.append(1) or similar(a, b))
+    links = near.link_texts(list(range(51)), pa.array([*texts, texts[20] + " end"], pa.large_string()))
+    assert links == [(50, 20)] and len(aligned) == 1
+
+
 def test_white_space_makes_no_new_text(spark, met):
     words = [f"w{i}" for i in range(40)]
     rows = [(i, " ".join(words[:i]) + "\r\n\t \x0b\x0c"[i % 6:] + " " * (i + 1) + " ".join(words[i:])) for i in range(40)]
