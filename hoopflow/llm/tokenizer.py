@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -173,13 +174,28 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = Non
     return map_texts(docs, docs.columns if keep is None else keep, score, "token_ids array<int>, n_tokens int")
 
 
+class Decoder:
+    """Gives the texts of lists of ids; ids that aren't in the vocabulary give nothing."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pieces = dict(zip(vocabulary.ids.tolist(), vocabulary.pieces)) | {
+            int(i): bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        texts = [pieces.get(i, b"") for i in range(max(pieces) + 2)]
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(texts), np.uint8)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        flat, none = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False), len(self.sizes) - 1
+        flat = np.where((flat >= 0) & (flat < none), flat, none)
+        joined = self.data[ragged(self.starts[flat], self.sizes[flat])].tobytes()
+        counts = np.array([0 if n is None else n for n in ids.value_lengths().to_pylist()])
+        ends = np.r_[0, np.cumsum(self.sizes[flat])][np.r_[0, np.cumsum(counts)].astype(int)]
+        return pa.array([joined[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def decode(tokens: DataFrame, vocabulary: Vocabulary, column: str = "token_ids", name: str = "decoded") -> DataFrame:
-    """``tokens`` with the text of each row's ids; ids that aren't in the vocabulary give nothing."""
-    pieces = dict(zip(vocabulary.ids.tolist(), vocabulary.pieces)) | {
-        int(i): bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-    texts = [pieces.get(i, b"") for i in range(max(pieces) + 2)]
-    sizes = np.array([len(t) for t in texts])
-    starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
+    """``tokens`` with the text of each row's ids."""
+    decoder = Decoder(vocabulary)
     others = [c for c in tokens.columns if c.lower() != name.lower()]
     place = others.index(column)
 
@@ -187,14 +203,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, column: str = "token_ids",
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                ids = part.column(place)
-                flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-                flat = np.where((flat >= 0) & (flat < len(texts)), flat, len(texts) - 1)
-                joined = data[ragged(starts[flat], sizes[flat])].tobytes()
-                counts = np.array([0 if n is None else n for n in ids.value_lengths().to_pylist()])
-                ends = np.r_[0, np.cumsum(sizes[flat])][np.r_[0, np.cumsum(counts)]]
-                decoded = [joined[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*others, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoder.decode(part.column(place))], names=[*others, name])
 
     tokens = tokens.select(*[tokens[f"`{c}`"] for c in others])
     return tokens.mapInArrow(run, StructType([*tokens.schema]).add(name, StringType()))
@@ -206,7 +215,15 @@ def document_tokens(spark: SparkSession, folder: str, model: str | None = None)
 
 
 def tokenize(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Encode and decode each text in the same task, so that neither texts nor ids go through Spark in between."""
     vocabulary = load_vocabulary(model)
-    both = decode(encode(docs, vocabulary, ["doc_id", "text"]), vocabulary)
-    return both.select("doc_id", "n_tokens", "token_ids",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    coders: list[Encoder | Decoder] = []
+
+    def score(block: Block) -> dict[str, pa.Array | np.ndarray]:
+        if not coders:
+            coders.extend([Encoder(vocabulary), Decoder(vocabulary)])
+        ids = coders[0].encode(block.texts)
+        restored = pc.equal(coders[1].decode(ids).cast(pa.large_string()), block.texts)
+        return {"n_tokens": np.diff(ids.offsets.to_numpy()), "token_ids": ids, "restored": restored}
+
+    return map_texts(docs, ["doc_id"], score, "n_tokens int, token_ids array<int>, restored boolean")

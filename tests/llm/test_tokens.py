@@ -77,6 +77,11 @@ def test_decoding_restores_every_text(spark, vocabulary):
     assert all(r.restored for r in tokenizer.tokenize(docs).collect())
 
 
+def test_one_python_step_encodes_and_decodes(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert tokenizer.tokenize(docs)._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_counts_equal_encoded_lengths(vocabulary):
     texts = pa.array([t or "" for t in ODD] + random_texts(500), pa.large_string())
     lengths = [len(x) for x in tokenizer.Encoder(vocabulary).encode(texts).to_pylist()]
