@@ -39,6 +39,15 @@ def test_gold_tables_register_and_serve_bounded_sql(spark, sf001, scratch_dir):
     assert 0 < served.count() <= 15
 
 
+def test_new_tables_are_registered_without_reading_them_again(spark, sf001, scratch_dir, monkeypatch):
+    read, table = [], type(spark).table
+    monkeypatch.setattr(type(spark), "table", lambda self, name: read.append(name) or table(self, name))
+    first = tables.register_gold_tables(spark, sf001, gold_root=scratch_dir, database="gold_new").collect()
+    assert read == []
+    assert tables.register_gold_tables(spark, sf001, gold_root=scratch_dir, database="gold_new").collect() == first
+    assert len(read) == 6
+
+
 def test_registering_another_snapshot_serves_its_rows(spark, sf001, sf01, scratch_dir):
     for name, folder in (("one", sf001), ("two", sf01), ("one", sf001)):
         served = tables.query_gold_sql(spark, folder, gold_root=f"{scratch_dir}/{name}", database="gold_two")
