@@ -33,6 +33,24 @@ def test_replace_is_idempotent_and_local(spark, sf001, scratch_dir):
     assert _rows(read_silver_table(spark, path)) == before
 
 
+def test_replacing_adds_new_folders_and_clears_lost_ones(spark, scratch_dir, monkeypatch):
+    path, layout = f"{scratch_dir}/t", ["game_id", "run_id", "player_id"]
+    table = "game_id long, run_id long, player_id long, x int"
+    write_partitioned(spark.createDataFrame([(1, 1, 7, 0), (1, 1, 8, 0), (1, 1, None, 0), (2, 2, 7, 0)], table), path, layout)
+    modes, write = [], storage.write_folders
+    monkeypatch.setattr(storage, "write_folders", lambda df, *a: (modes.append((a[-1], df.count())), write(df, *a)))
+    rerun = spark.createDataFrame([(1, 1, 7, 1), (1, 1, None, 1), (1, 1, 9, 1), (1, 3, 7, 1), (1, 3, 7, 1), (3, 4, None, 1)], table)
+    expected = sorted([*map(tuple, rerun.collect()), (2, 2, 7, 0)], key=str)
+    for parts in ([(False, 2), (True, 4)], [(False, 6)]):  # the second time every folder is there
+        modes.clear()
+        written = []
+        replace_partitions(rerun, path, layout, scope=rerun, scope_cols=RUN_KEYS, written=written)
+        assert modes == parts and sum(w.get["rows"] for w in written) == 6
+        stored = spark.read.schema(rerun.schema).parquet(path).select(*rerun.columns)
+        assert sorted(map(tuple, stored.collect()), key=str) == expected
+    assert glob.glob(f"{path}/**/*.parquet", recursive=True) and not glob.glob(f"{path}/game_id=3/**/.*.crc", recursive=True)
+
+
 @pytest.mark.parametrize("listed", [1000, 1])
 def test_only_runs_with_listed_ids_and_with_a_range(spark, monkeypatch, listed):
     monkeypatch.setattr(storage, "LISTED_RUNS", listed)
